@@ -57,34 +57,66 @@ def correlation_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     r is Pearson's correlation over the rows where both values are present,
     NULL when fewer than two such rows or either side is constant there.
-    Each column is first shifted by its mean (a scalar subquery) so that
-    values near 1e18 keep exact differences; the co-moments themselves use
-    Spark's numerically stable streaming updates, combined map-side. One
-    pass computes every unordered pair.
+
+    Each column is shifted by its mean (one aggregation, read as scalar
+    subqueries) so values near 1e18 keep exact differences. Every task then
+    reduces its rows to pairwise sums (counts, sums, squares and cross
+    products over the rows where both values are present) with a few matrix
+    products; Spark adds those partial sums per pair, so the work per task
+    is bounded by its rows and the number of features squared.
     """
+    import numpy as np
+    import pandas as pd
+
     columns = list(columns)
-    means = df.agg(*[F.avg(F.col(quoted(c))).alias(f"_m{i}") for i, c in enumerate(columns)])
+    f = len(columns)
+    means = df.agg(*[F.avg(F.col(quoted(c)).cast("double")).alias(f"_m{i}") for i, c in enumerate(columns)])
     centred = df.select(
         *[
             (F.col(quoted(c)).cast("double") - means.select(f"_m{i}").scalar()).alias(f"_c{i}")
             for i, c in enumerate(columns)
         ]
     )
-    aggs = []
-    pairs = []
-    for i in range(len(columns)):
-        for j in range(i, len(columns)):
-            a, b = F.col(f"_c{i}"), F.col(f"_c{j}")
-            both = a.isNotNull() & b.isNotNull()
-            ai, bj = F.when(both, a), F.when(both, b)
-            r = F.try_divide(F.covar_samp(ai, bj), F.stddev_samp(ai) * F.stddev_samp(bj))
-            r = F.when(F.stddev_samp(ai) > 0, F.when(F.stddev_samp(bj) > 0, r))
-            aggs.append(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias(f"_r{i}_{j}"))
-            pairs.append((i, j))
-    wide = centred.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        entries.append(F.struct(F.lit(columns[i]).alias("feature_a"), F.lit(columns[j]).alias("feature_b"), F.col(f"_r{i}_{j}").alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(columns[j]).alias("feature_a"), F.lit(columns[i]).alias("feature_b"), F.col(f"_r{i}_{j}").alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    names = [f"_c{i}" for i in range(f)]
+
+    def partial_sums(batches):
+        n = np.zeros((f, f))
+        sa = np.zeros((f, f))
+        saa = np.zeros((f, f))
+        sab = np.zeros((f, f))
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            xz = np.where(m > 0, x, 0.0)
+            n += m.T @ m
+            sa += xz.T @ m
+            saa += (xz * xz).T @ m
+            sab += xz.T @ xz
+        i, j = np.meshgrid(np.arange(f), np.arange(f), indexing="ij")
+        yield pd.DataFrame(
+            {
+                "i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sa": sa.ravel(),
+                "sb": sa.T.ravel(), "saa": saa.ravel(), "sbb": saa.T.ravel(), "sab": sab.ravel(),
+            }
+        )
+
+    schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
+    sums = centred.mapInPandas(partial_sums, schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
+    )
+    n = F.col("n")
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    # A column constant on the shared rows has zero spread up to rounding.
+    tiny = 1e-12
+    ok = (n >= 2) & (sxx > tiny * F.greatest(F.col("saa"), F.lit(1e-300))) & (
+        syy > tiny * F.greatest(F.col("sbb"), F.lit(1e-300))
+    )
+    r = F.when(ok, F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
+    names_arr = F.array(*[F.lit(c) for c in columns])
+    return sums.select(
+        F.element_at(names_arr, F.col("i") + 1).alias("feature_a"),
+        F.element_at(names_arr, F.col("j") + 1).alias("feature_b"),
+        r.alias("r"),
+    )
