@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidwatch.functions.columns import quoted
+from bidwatch.operators.moments import pair_sums
 
 
 def log_histogram(
@@ -65,9 +66,6 @@ def correlation_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     products; Spark adds those partial sums per pair, so the work per task
     is bounded by its rows and the number of features squared.
     """
-    import numpy as np
-    import pandas as pd
-
     columns = list(columns)
     f = len(columns)
     means = df.agg(*[F.avg(F.col(quoted(c)).cast("double")).alias(f"_m{i}") for i, c in enumerate(columns)])
@@ -77,33 +75,7 @@ def correlation_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             for i, c in enumerate(columns)
         ]
     )
-    names = [f"_c{i}" for i in range(f)]
-
-    def partial_sums(batches):
-        n = np.zeros((f, f))
-        sa = np.zeros((f, f))
-        saa = np.zeros((f, f))
-        sab = np.zeros((f, f))
-        for pdf in batches:
-            x = pdf[names].to_numpy(dtype="float64", na_value=np.nan)
-            m = (~np.isnan(x)).astype("float64")
-            xz = np.where(m > 0, x, 0.0)
-            n += m.T @ m
-            sa += xz.T @ m
-            saa += (xz * xz).T @ m
-            sab += xz.T @ xz
-        i, j = np.meshgrid(np.arange(f), np.arange(f), indexing="ij")
-        yield pd.DataFrame(
-            {
-                "i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sa": sa.ravel(),
-                "sb": sa.T.ravel(), "saa": saa.ravel(), "sbb": saa.T.ravel(), "sab": sab.ravel(),
-            }
-        )
-
-    schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
-    sums = centred.mapInPandas(partial_sums, schema).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
-    )
+    sums = pair_sums(centred, [f"_c{i}" for i in range(f)])
     n = F.col("n")
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n

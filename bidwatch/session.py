@@ -29,9 +29,9 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder from ``spark.checkpoint.dir``; fails when unset."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that all "
@@ -49,4 +49,14 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder if it is not yet."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{checkpoint_dir(spark)}/bidwatch/rdd")
+        sc.setCheckpointDir(checkpoint_dir(spark))
+
+
+def keep(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+
+    Cuts the lineage (and the plan) of iterative or multi-pass jobs; lost
+    executors re-read the checkpoint instead of recomputing its inputs.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
