@@ -206,3 +206,41 @@ SELECT CAST(b.range AS INTEGER) AS bin, b.range * top / 50 AS lo, (b.range + 1)
        (SELECT count(*) FROM binned WHERE binned.bin = b.range) AS n
 FROM range(0, 50) b, top
 """
+
+STREAM_BID_COUNTS = CLEAN_LOG_CTE + """
+SELECT bidder_id, count(*) AS no_of_bids,
+       count(DISTINCT auction) AS no_of_auction_participated,
+       count(DISTINCT country) AS no_of_country_visited,
+       count(DISTINCT device) AS no_of_device,
+       count(DISTINCT ip) AS no_of_ip,
+       count(DISTINCT url) AS no_of_url
+FROM log GROUP BY bidder_id
+"""
+
+STREAM_GAP_STATS = CLEAN_LOG_CTE + _GAPS + f"""
+, resp AS (
+  SELECT bidder_id,
+         CAST(min(resp_time_diff) AS DOUBLE) AS min_resp_time_diff,
+         CAST(max(resp_time_diff) AS DOUBLE) AS max_resp_time_diff,
+         avg(resp_time_diff) AS mean_resp_time_diff,
+         stddev_samp(resp_time_diff) AS std_resp_time_diff,
+         median(CAST(resp_time_diff AS DOUBLE)) AS median_resp_time_diff
+  FROM gaps WHERE resp_time_diff IS NOT NULL AND {_COMPLETE} GROUP BY bidder_id
+),
+own AS (
+  SELECT bidder_id,
+         CAST(min(time_diff_consecutive) AS DOUBLE) AS min_time_diff_consecutive,
+         CAST(max(time_diff_consecutive) AS DOUBLE) AS max_time_diff_consecutive,
+         avg(time_diff_consecutive) AS mean_time_diff_consecutive,
+         stddev_samp(time_diff_consecutive) AS std_time_diff_consecutive,
+         median(CAST(time_diff_consecutive AS DOUBLE)) AS median_time_diff_consecutive
+  FROM gaps
+  WHERE resp_time_diff IS NOT NULL AND time_diff_consecutive IS NOT NULL AND {_COMPLETE}
+  GROUP BY bidder_id
+)
+SELECT coalesce(resp.bidder_id, own.bidder_id) AS bidder_id,
+       min_resp_time_diff, max_resp_time_diff, mean_resp_time_diff, std_resp_time_diff, median_resp_time_diff,
+       min_time_diff_consecutive, max_time_diff_consecutive, mean_time_diff_consecutive,
+       std_time_diff_consecutive, median_time_diff_consecutive
+FROM resp FULL JOIN own USING (bidder_id)
+"""

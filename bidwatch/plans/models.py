@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidwatch.operators import evaluation, knn, logistic, selection
+from bidwatch.functions.columns import positive_class_probability
+from bidwatch.operators import boosting, evaluation, forest, knn, logistic, selection
 from bidwatch.plans import snapshots, tables
 from bidwatch.session import keep
 
@@ -158,3 +159,201 @@ def logistic_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = prepare_job(spark, data_dir)
     w, b = logistic_coefficients(m)
     return logistic_predict(m, m.test, w, b)
+
+
+# ------------------------------------------------------------- boosting
+
+ADA_GRID = list(range(20, 70, 5))
+ADA_FIXED_ROUNDS = 50
+FULL_RUN = FOLDS  # run id of the refit on every labelled row
+
+
+def _auc_table(scored: DataFrame, group: list[str]) -> DataFrame:
+    return evaluation.grouped_auc(scored, group, "prediction", LABEL)
+
+
+def adaboost_search(m: ModelInputs, grid=ADA_GRID):
+    """Fit the four fold models and the refit together for max(grid) rounds;
+    return (grid table (rounds, mean_auc, chosen), fitted model)."""
+    train_side, query_side = _cv_sides(m)
+    full = m.train.withColumn("run", F.lit(FULL_RUN))
+    cols = ["run", LABEL, *[f"`{c}`" for c in m.features]]
+    fitted = boosting.fit_boosted_stumps(
+        train_side.select(*cols).unionByName(full.select(*cols)), m.features, LABEL, max(grid), "run"
+    )
+    parts = []
+    for t in grid:
+        prob = F.lit(None).cast("double")
+        for r in range(FOLDS):
+            prob = F.when(F.col("run") == r, fitted.probability(r, t)).otherwise(prob)
+        parts.append(query_side.select("run", LABEL, F.lit(t).alias("rounds"), prob.alias("prediction")))
+    auc = _auc_table(forest.union_all(parts), ["rounds", "run"])
+    mean = auc.groupBy("rounds").agg(F.avg("auc").alias("mean_auc"))
+    best = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("rounds"))
+    table = mean.withColumn("chosen", F.row_number().over(best) == 1).select(
+        F.col("rounds").cast("int"), "mean_auc", "chosen"
+    )
+    return table, fitted
+
+
+def adaboost_fit_job(spark: SparkSession, data_dir: str, rounds: int = ADA_FIXED_ROUNDS) -> DataFrame:
+    """The stumps of a fixed-length fit on every labelled row:
+    (round, feature, threshold, left, right); a row goes left when its
+    value is at most the threshold."""
+    m = prepare_job(spark, data_dir)
+    data = m.train.withColumn("run", F.lit(FULL_RUN))
+    fitted = boosting.fit_boosted_stumps(data, m.features, LABEL, rounds, "run")
+    rows = [
+        (i + 1, m.features[s.feature], s.threshold, s.left, s.right)
+        for i, s in enumerate(fitted.stumps.get(FULL_RUN, []))
+    ]
+    return spark.createDataFrame(rows, "round int, feature string, threshold double, left double, right double")
+
+
+def adaboost_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adaboost_search(prepare_job(spark, data_dir))[0]
+
+
+def adaboost_predict(m: ModelInputs, fitted, rounds: int, queries: DataFrame) -> DataFrame:
+    return queries.select(KEY, fitted.probability(FULL_RUN, rounds).alias("prediction"))
+
+
+def adaboost_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = prepare_job(spark, data_dir)
+    table, fitted = adaboost_search(m)
+    rounds = int(table.where("chosen").first()["rounds"])
+    return adaboost_predict(m, fitted, rounds, m.test)
+
+
+# --------------------------------------------------------------- forest
+
+FOREST_TREES = list(range(150, 320, 10))
+FOREST_DEPTHS = [4, 5, 6, 7]
+FOREST_SPLITS = [3, 4, 5]
+FOREST_SEED = 20240101
+
+
+def _x_array(m: ModelInputs) -> F.Column:
+    return F.array(*[F.col(f"`{c}`").cast("double") for c in m.features])
+
+
+def forest_search(m: ModelInputs, trees=FOREST_TREES, depths=FOREST_DEPTHS, splits=FOREST_SPLITS) -> DataFrame:
+    """(trees, depth, per_split, mean_auc, chosen) over the whole grid."""
+    tf = _with_folds(m)
+    node_sets = []
+    for s in splits:
+        for r in range(FOLDS):
+            nodes = forest.fit_forest_nodes(
+                tf.where(F.col("fold") != r), m.features, LABEL, max(trees), max(depths), s, FOREST_SEED + 31 * s + r
+            )
+            node_sets.append(nodes.withColumn("run", F.lit(r)).withColumn("per_split", F.lit(s)))
+    nodes = keep(forest.union_all(node_sets))
+    rows = tf.select(KEY, F.col("fold").alias("run"), _x_array(m).alias("_x")).withColumn(
+        "per_split", F.explode(F.array(*[F.lit(s) for s in splits]))
+    )
+    reached = forest.descend(rows, nodes, [KEY, "run", "per_split"], depths)
+    probs = forest.prefix_probabilities(reached, [KEY, "run", "per_split"], depths, trees)
+    labelled = probs.join(m.train.select(KEY, LABEL), on=KEY)
+    auc = _auc_table(labelled, ["trees", "depth", "per_split", "run"])
+    mean = auc.groupBy("trees", "depth", "per_split").agg(F.avg("auc").alias("mean_auc"))
+    best = Window.orderBy(F.col("mean_auc").desc_nulls_last(), "depth", "per_split", "trees")
+    return mean.withColumn("chosen", F.row_number().over(best) == 1).select(
+        F.col("trees").cast("int"), F.col("depth").cast("int"), F.col("per_split").cast("int"), "mean_auc", "chosen"
+    )
+
+
+def forest_refit(m: ModelInputs, trees: int, depth: int, per_split: int):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    assembler = VectorAssembler(inputCols=[f"`{c}`" for c in m.features], outputCol="_features")
+    model = RandomForestClassifier(
+        labelCol=LABEL, featuresCol="_features", numTrees=trees, maxDepth=depth,
+        featureSubsetStrategy=str(per_split), seed=FOREST_SEED,
+    ).fit(assembler.transform(m.train))
+    return assembler, model
+
+
+def forest_predict(assembler, model, queries: DataFrame) -> DataFrame:
+    out = model.transform(assembler.transform(queries))
+    return out.select(KEY, positive_class_probability("probability").alias("prediction"))
+
+
+def forest_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forest_search(prepare_job(spark, data_dir))
+
+
+def forest_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = prepare_job(spark, data_dir)
+    best = forest_search(m).where("chosen").first()
+    assembler, model = forest_refit(m, best["trees"], best["depth"], best["per_split"])
+    return forest_predict(assembler, model, m.test)
+
+
+# --------------------------------------------------------------- all four
+
+
+def score_all(m: ModelInputs) -> tuple[DataFrame, DataFrame]:
+    """Tune and refit the four models once; return (predictions, report).
+
+    predictions: (model, bidder_id, prediction) for every unlabelled bidder;
+    report: (model, params, cv_auc, training_auc).
+    """
+    spark = m.train.sparkSession
+    preds, report = [], []
+
+    def training_auc(scored: DataFrame) -> float:
+        labelled = scored.join(m.train.select(KEY, LABEL), on=KEY).withColumn("_g", F.lit(0))
+        return _auc_table(labelled, ["_g"]).first()["auc"]
+
+    grid = keep(knn_grid(m))
+    k = chosen_k(grid)
+    cv = grid.where("chosen").first()["mean_auc"]
+    preds.append(knn_predict(m, m.test, k).withColumn("model", F.lit("knn")))
+    report.append(("knn", f"k={k}", cv, training_auc(knn_predict(m, m.train, k))))
+
+    cv = logistic_cv(m).agg(F.avg("auc")).first()[0]
+    w, b = logistic_coefficients(m)
+    preds.append(logistic_predict(m, m.test, w, b).withColumn("model", F.lit("logistic_regression")))
+    report.append(("logistic_regression", "", cv, training_auc(logistic_predict(m, m.train, w, b))))
+
+    table, fitted = adaboost_search(m)
+    best = table.where("chosen").first()
+    preds.append(adaboost_predict(m, fitted, best["rounds"], m.test).withColumn("model", F.lit("ada_boost")))
+    report.append(("ada_boost", f"n_estimators={best['rounds']}", best["mean_auc"],
+                   training_auc(adaboost_predict(m, fitted, best["rounds"], m.train))))
+
+    best = forest_search(m).where("chosen").first()
+    assembler, model = forest_refit(m, best["trees"], best["depth"], best["per_split"])
+    preds.append(forest_predict(assembler, model, m.test).withColumn("model", F.lit("random_forest")))
+    report.append((
+        "random_forest",
+        f"n_estimators={best['trees']},max_depth={best['depth']},max_features={best['per_split']}",
+        best["mean_auc"],
+        training_auc(forest_predict(assembler, model, m.train)),
+    ))
+    predictions = forest.union_all([p.select("model", KEY, "prediction") for p in preds])
+    report_df = spark.createDataFrame(report, "model string, params string, cv_auc double, training_auc double")
+    return predictions, report_df
+
+
+def bot_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_all(prepare_job(spark, data_dir))[0]
+
+
+def training_auc_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_all(prepare_job(spark, data_dir))[1]
+
+
+def write_bot_scores(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Standalone scoring job: one prediction set per model under
+    ``out_dir/<model>``, and the parameter/AUC report under
+    ``out_dir/report``; earlier output is replaced."""
+    predictions, report = score_all(prepare_job(spark, data_dir))
+    predictions = keep(predictions)
+    for name in ("knn", "logistic_regression", "ada_boost", "random_forest"):
+        predictions.where(F.col("model") == name).select(KEY, "prediction").write.mode("overwrite").parquet(
+            f"{out_dir.rstrip('/')}/{name}"
+        )
+    report.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/report")
+    return report
