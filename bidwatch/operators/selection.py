@@ -52,7 +52,7 @@ def chi2_scores(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
         (total * share).alias("e"),
     )
     return terms.groupBy("feature", "position").agg(
-        F.when(F.first("total") != 0, F.sum(F.col("o_minus_e") * F.col("o_minus_e") / F.col("e"))).alias("score")
+        F.when(F.first("total") != 0, F.sum(F.try_divide(F.col("o_minus_e") * F.col("o_minus_e"), F.col("e")))).alias("score")
     ).select("feature", F.col("position").cast("int"), "score")
 
 
