@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bidwatch.operators import activity, entropy, sequence, summaries
 from bidwatch.operators.profiling import log_histogram
 from bidwatch.plans import tables
+from bidwatch.session import keep
 
 KEY = "bidder_id"
 AUCTION = "auction"
@@ -159,12 +160,12 @@ def kept_gaps(log: DataFrame, compat: bool = True, bucket_width: int = TIME_BUCK
 
 
 def response_time_stats(log: DataFrame, compat: bool = True) -> DataFrame:
-    kept = kept_gaps(log, compat)
+    kept = keep(kept_gaps(log, compat))
     return summaries.summary_stats(kept, KEY, "resp_time_diff", summaries.stats5_names("resp_time_diff"), shift=False)
 
 
 def consecutive_gap_stats(log: DataFrame, compat: bool = True) -> DataFrame:
-    kept = kept_gaps(log, compat)
+    kept = keep(kept_gaps(log, compat))
     return summaries.summary_stats(
         kept, KEY, "time_diff_consecutive", summaries.stats5_names("time_diff_consecutive"), shift=False
     )
@@ -257,7 +258,12 @@ def approx_distinct_counts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.bid_log(spark, data_dir)
+    """The cleaned log, materialised once in the shared folder.
+
+    Every aggregate of a job reads this copy, so the raw log is scanned and
+    de-duplicated once per job instead of once per branch of the plan.
+    """
+    return keep(tables.bid_log(spark, data_dir))
 
 
 def bid_counts_job(spark, data_dir):

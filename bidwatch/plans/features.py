@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from bidwatch.functions.columns import quoted
 from bidwatch.operators import activity, imputation, summaries
 from bidwatch.plans import bids, tables
+from bidwatch.session import keep
 
 KEY = bids.KEY
 LABEL = "outcome"
@@ -47,7 +48,7 @@ def bidder_aggregates(
 ) -> tuple[DataFrame, list[str]]:
     """All per-bidder aggregates of the log, joined on ``bidder_id``."""
     names = activity.flag_feature_names(merchandise, bids.MERCHANDISE_PREFIX)
-    kept = bids.kept_gaps(log, compat, bucket_width)
+    kept = keep(bids.kept_gaps(log, compat, bucket_width))
     resp = summaries.summary_stats(kept, KEY, "resp_time_diff", summaries.stats5_names("resp_time_diff"), shift=False)
     own = summaries.summary_stats(
         kept, KEY, "time_diff_consecutive", summaries.stats5_names("time_diff_consecutive"), shift=False
@@ -113,18 +114,17 @@ def bidder_features(
 
 def train_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table of the labelled roster (class-mean filling)."""
-    return bidder_features(tables.bid_log(spark, data_dir), tables.train_roster(spark, data_dir), labelled=True)
+    return bidder_features(bids._log(spark, data_dir), tables.train_roster(spark, data_dir), labelled=True)
 
 
 def test_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table of the unlabelled roster (table-mean filling)."""
-    log = tables.bid_log(spark, data_dir)
-    return bidder_features(log, tables.test_roster(spark, data_dir), labelled=False)
+    return bidder_features(bids._log(spark, data_dir), tables.test_roster(spark, data_dir), labelled=False)
 
 
 def write_feature_tables(spark: SparkSession, data_dir: str, train_path: str, test_path: str) -> None:
     """Build both feature tables with the same flag columns and write them."""
-    log = tables.bid_log(spark, data_dir)
+    log = bids._log(spark, data_dir)
     values = activity.category_values(log, "merchandise")
     bidder_features(log, tables.train_roster(spark, data_dir), True, values).write.mode("overwrite").parquet(train_path)
     bidder_features(log, tables.test_roster(spark, data_dir), False, values).write.mode("overwrite").parquet(test_path)

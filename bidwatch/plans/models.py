@@ -173,21 +173,35 @@ def _auc_table(scored: DataFrame, group: list[str]) -> DataFrame:
 
 
 def adaboost_search(m: ModelInputs, grid=ADA_GRID):
-    """Fit the four fold models and the refit together for max(grid) rounds;
-    return (grid table (rounds, mean_auc, chosen), fitted model)."""
+    """Fit the four fold models and the refit together for max(grid) rounds.
+
+    Held-out fold rows, unlabelled rows and the refit's own rows are scored
+    along the way (weight 0), so each candidate round count costs no extra
+    pass. Returns (grid table (rounds, mean_auc, chosen), fitted model with
+    margin snapshots per round count).
+    """
     train_side, query_side = _cv_sides(m)
-    full = m.train.withColumn("run", F.lit(FULL_RUN))
-    cols = ["run", LABEL, *[f"`{c}`" for c in m.features]]
+    feats = [f"`{c}`" for c in m.features]
+    cols = ["run", KEY, LABEL, "_fit", *feats]
+    parts = [
+        train_side.withColumn("_fit", F.lit(True)).select(*cols),
+        query_side.withColumn("_fit", F.lit(False)).select(*cols),
+        m.train.withColumn("run", F.lit(FULL_RUN)).withColumn("_fit", F.lit(True)).select(*cols),
+        m.test.withColumn("run", F.lit(FULL_RUN + 1)).withColumn(LABEL, F.lit(None).cast("double"))
+        .withColumn("_fit", F.lit(False)).select(*cols),
+    ]
+    data = forest.union_all(parts).withColumn("run", F.when(F.col("run") == FULL_RUN + 1, F.lit(FULL_RUN)).otherwise(F.col("run")))
     fitted = boosting.fit_boosted_stumps(
-        train_side.select(*cols).unionByName(full.select(*cols)), m.features, LABEL, max(grid), "run"
+        data, m.features, LABEL, max(grid), "run", train_flag="_fit", key=KEY, snapshot_rounds=grid
     )
-    parts = []
-    for t in grid:
-        prob = F.lit(None).cast("double")
-        for r in range(FOLDS):
-            prob = F.when(F.col("run") == r, fitted.probability(r, t)).otherwise(prob)
-        parts.append(query_side.select("run", LABEL, F.lit(t).alias("rounds"), prob.alias("prediction")))
-    auc = _auc_table(forest.union_all(parts), ["rounds", "run"])
+    held = [
+        snap.where((F.col("_run") < FULL_RUN) & ~F.col("_fit")).select(
+            F.col("_run").alias("run"), F.col("_label").alias(LABEL), F.lit(t).alias("rounds"),
+            (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_F")))).alias("prediction"),
+        )
+        for t, snap in fitted.snapshots.items()
+    ]
+    auc = _auc_table(forest.union_all(held), ["rounds", "run"])
     mean = auc.groupBy("rounds").agg(F.avg("auc").alias("mean_auc"))
     best = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("rounds"))
     table = mean.withColumn("chosen", F.row_number().over(best) == 1).select(
@@ -196,13 +210,21 @@ def adaboost_search(m: ModelInputs, grid=ADA_GRID):
     return table, fitted
 
 
+def adaboost_snapshot(fitted, rounds: int, labelled: bool) -> DataFrame:
+    """(bidder_id, prediction) of the refit after ``rounds`` rounds, for the
+    labelled rows (``labelled``) or the unlabelled ones."""
+    snap = fitted.snapshots[rounds].where(F.col("_run") == FULL_RUN)
+    snap = snap.where(F.col("_fit") if labelled else ~F.col("_fit"))
+    return snap.select(F.col("_key").alias(KEY), (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_F")))).alias("prediction"))
+
+
 def adaboost_fit_job(spark: SparkSession, data_dir: str, rounds: int = ADA_FIXED_ROUNDS) -> DataFrame:
     """The stumps of a fixed-length fit on every labelled row:
     (round, feature, threshold, left, right); a row goes left when its
     value is at most the threshold."""
     m = prepare_job(spark, data_dir)
     data = m.train.withColumn("run", F.lit(FULL_RUN))
-    fitted = boosting.fit_boosted_stumps(data, m.features, LABEL, rounds, "run")
+    fitted = boosting.fit_boosted_stumps(data, m.features, LABEL, rounds, "run", key=KEY)
     rows = [
         (i + 1, m.features[s.feature], s.threshold, s.left, s.right)
         for i, s in enumerate(fitted.stumps.get(FULL_RUN, []))
@@ -215,6 +237,7 @@ def adaboost_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adaboost_predict(m: ModelInputs, fitted, rounds: int, queries: DataFrame) -> DataFrame:
+    """Score any rows with the refit's first ``rounds`` stumps."""
     return queries.select(KEY, fitted.probability(FULL_RUN, rounds).alias("prediction"))
 
 
@@ -222,7 +245,7 @@ def adaboost_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = prepare_job(spark, data_dir)
     table, fitted = adaboost_search(m)
     rounds = int(table.where("chosen").first()["rounds"])
-    return adaboost_predict(m, fitted, rounds, m.test)
+    return adaboost_snapshot(fitted, rounds, labelled=False)
 
 
 # --------------------------------------------------------------- forest
@@ -319,9 +342,9 @@ def score_all(m: ModelInputs) -> tuple[DataFrame, DataFrame]:
 
     table, fitted = adaboost_search(m)
     best = table.where("chosen").first()
-    preds.append(adaboost_predict(m, fitted, best["rounds"], m.test).withColumn("model", F.lit("ada_boost")))
+    preds.append(adaboost_snapshot(fitted, best["rounds"], labelled=False).withColumn("model", F.lit("ada_boost")))
     report.append(("ada_boost", f"n_estimators={best['rounds']}", best["mean_auc"],
-                   training_auc(adaboost_predict(m, fitted, best["rounds"], m.train))))
+                   training_auc(adaboost_snapshot(fitted, best["rounds"], labelled=True))))
 
     best = forest_search(m).where("chosen").first()
     assembler, model = forest_refit(m, best["trees"], best["depth"], best["per_split"])

@@ -78,7 +78,7 @@ def roster_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_test = tables.raw_test_roster(spark, data_dir)
     members = raw_train.select(KEY).unionByName(raw_test.select(KEY))
     return roster_coverage(
-        tables.bid_log(spark, data_dir),
+        bids._log(spark, data_dir),
         tables.train_roster(spark, data_dir),
         tables.test_roster(spark, data_dir),
         members,
@@ -110,7 +110,7 @@ def bidder_activity(log: DataFrame, rosters: dict[str, DataFrame], order=(bids.T
 
 def bidder_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bidder_activity(
-        tables.bid_log(spark, data_dir),
+        bids._log(spark, data_dir),
         {"train": tables.train_roster(spark, data_dir), "test": tables.test_roster(spark, data_dir)},
     )
 
@@ -135,4 +135,4 @@ def merchandise_bot_share(log: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def merchandise_bot_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merchandise_bot_share(tables.bid_log(spark, data_dir), tables.train_roster(spark, data_dir))
+    return merchandise_bot_share(bids._log(spark, data_dir), tables.train_roster(spark, data_dir))
