@@ -266,12 +266,17 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep(tables.bid_log(spark, data_dir))
 
 
+def _log_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned log for jobs that read it in a single pass (no copy kept)."""
+    return tables.bid_log(spark, data_dir)
+
+
 def bid_counts_job(spark, data_dir):
-    return bid_counts(_log(spark, data_dir))
+    return bid_counts(_log_once(spark, data_dir))
 
 
 def merchandise_values_job(spark, data_dir):
-    return merchandise_values(_log(spark, data_dir))
+    return merchandise_values(_log_once(spark, data_dir))
 
 
 def merchandise_flags_job(spark, data_dir):
@@ -279,35 +284,35 @@ def merchandise_flags_job(spark, data_dir):
 
 
 def distinct_counts_job(spark, data_dir):
-    return distinct_counts(_log(spark, data_dir))
+    return distinct_counts(_log_once(spark, data_dir))
 
 
 def bidder_auction_counts_job(spark, data_dir):
-    return bidder_auction_counts(_log(spark, data_dir))
+    return bidder_auction_counts(_log_once(spark, data_dir))
 
 
 def mean_bids_per_auction_job(spark, data_dir):
-    return mean_bids_per_auction(_log(spark, data_dir))
+    return mean_bids_per_auction(_log_once(spark, data_dir))
 
 
 def last_bid_per_auction_job(spark, data_dir):
-    return last_bid_per_auction(_log(spark, data_dir))
+    return last_bid_per_auction(_log_once(spark, data_dir))
 
 
 def auctions_won_job(spark, data_dir):
-    return auctions_won(_log(spark, data_dir))
+    return auctions_won(_log_once(spark, data_dir))
 
 
 def auction_summary_job(spark, data_dir):
-    return auction_summary(_log(spark, data_dir))
+    return auction_summary(_log_once(spark, data_dir))
 
 
 def response_times_job(spark, data_dir):
-    return response_times(_log(spark, data_dir))
+    return response_times(_log_once(spark, data_dir))
 
 
 def consecutive_gaps_job(spark, data_dir):
-    return consecutive_gaps(_log(spark, data_dir))
+    return consecutive_gaps(_log_once(spark, data_dir))
 
 
 def response_time_stats_job(spark, data_dir):
@@ -323,15 +328,15 @@ def approx_gap_medians_job(spark, data_dir):
 
 
 def ip_shares_job(spark, data_dir):
-    return ip_shares(_log(spark, data_dir))
+    return ip_shares(_log_once(spark, data_dir))
 
 
 def ip_entropy_job(spark, data_dir):
-    return ip_entropy(_log(spark, data_dir))
+    return ip_entropy(_log_once(spark, data_dir))
 
 
 def url_entropy_job(spark, data_dir):
-    return url_entropy(_log(spark, data_dir))
+    return url_entropy(_log_once(spark, data_dir))
 
 
 def bids_per_auction_stats_job(spark, data_dir):
@@ -351,4 +356,4 @@ def log_histogram_job(spark, data_dir):
 
 
 def approx_distinct_counts_job(spark, data_dir):
-    return approx_distinct_counts(_log(spark, data_dir))
+    return approx_distinct_counts(_log_once(spark, data_dir))

@@ -132,19 +132,21 @@ def logistic_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_cv(m: ModelInputs) -> DataFrame:
-    """(fold, auc) of the logistic model fitted outside each fold."""
-    tf = _with_folds(m)
+    """(fold, auc) of the logistic model fitted outside each fold; the four
+    fits share their passes over the data."""
+    train_side, query_side = _cv_sides(m)
+    fits = logistic.fit_logistic_l2_runs(train_side, m.features, LABEL, "run", C=1.0)
     parts = []
     for f in range(FOLDS):
-        w, b = logistic_coefficients(m, tf.where(F.col("fold") != f))
-        scored = tf.where(F.col("fold") == f).select(
-            F.lit(f).alias("fold"), LABEL, logistic.logistic_score(m.features, w, b).alias("prediction")
+        w, b = fits[f]
+        parts.append(
+            query_side.where(F.col("run") == f).select(
+                F.lit(f).alias("fold"), LABEL, logistic.logistic_score(m.features, w, b).alias("prediction")
+            )
         )
-        parts.append(scored)
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return evaluation.grouped_auc(union, ["fold"], "prediction", LABEL).select(F.col("fold").cast("int"), "auc")
+    return evaluation.grouped_auc(forest.union_all(parts), ["fold"], "prediction", LABEL).select(
+        F.col("fold").cast("int"), "auc"
+    )
 
 
 def logistic_cv_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
