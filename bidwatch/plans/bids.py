@@ -136,15 +136,23 @@ def _complete_row(df: DataFrame) -> F.Column:
     return cond
 
 
-def kept_gaps(log: DataFrame, compat: bool = True, bucket_width: int = TIME_BUCKET) -> DataFrame:
+def kept_gaps(
+    log: DataFrame, compat: bool = True, bucket_width: int = TIME_BUCKET, own: bool = True
+) -> DataFrame:
     """The log with both gaps and the two keep-flags of the gap summaries.
 
     With ``compat`` a bid is summarised only if its whole row is present,
     and own gaps additionally need a response gap (so the first bid of each
     auction is dropped from both). Without it, each summary requires only
-    its own gap.
+    its own gap. With ``own`` false only the response gap is computed (the
+    own-gap column stays NULL), for jobs that summarise response times alone.
     """
-    g = with_gaps(log, bucket_width)
+    if own:
+        g = with_gaps(log, bucket_width)
+    else:
+        g = sequence.gap_to_previous(log, [AUCTION], TIME, [TIME, BID], bucket_width, "resp_time_diff").withColumn(
+            "time_diff_consecutive", F.lit(None).cast("bigint")
+        )
     if compat:
         complete = _complete_row(g)
         keep_resp = complete & F.col("resp_time_diff").isNotNull()
@@ -160,7 +168,7 @@ def kept_gaps(log: DataFrame, compat: bool = True, bucket_width: int = TIME_BUCK
 
 
 def response_time_stats(log: DataFrame, compat: bool = True) -> DataFrame:
-    kept = keep(kept_gaps(log, compat))
+    kept = keep(kept_gaps(log, compat, own=False))
     return summaries.summary_stats(kept, KEY, "resp_time_diff", summaries.stats5_names("resp_time_diff"), shift=False)
 
 
