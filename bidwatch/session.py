@@ -8,9 +8,10 @@ invented here.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,3 +61,42 @@ def keep(df):
     """
     ensure_rdd_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Scratch:
+    """Intermediate tables of one job, written to the shared folder.
+
+    A saved table cuts lineage: an executor lost later costs only a re-read.
+    Leaving the ``with`` block deletes what the block saved; tables saved with
+    ``last=True``, which the job's lazy result still reads, go when Python ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def save(self, df: DataFrame, name: str, last: bool = False) -> DataFrame:
+        path = scratch_path(self.spark, name)
+        if last:
+            atexit.register(delete_own, self.spark, path)
+        else:
+            self.paths.append(path)
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for path in self.paths:
+            delete_own(self.spark, path)
+        self.paths.clear()
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a location that ``scratch_path`` made in this run, if Spark still runs."""
+    sc = spark.sparkContext
+    if sc._jsc is None:
+        return
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(sc._jsc.hadoopConfiguration()).delete(where, True)
