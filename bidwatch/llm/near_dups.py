@@ -117,27 +117,27 @@ def _linked(size: int, percent: int):
     return linked
 
 
-def pair_texts(pairs: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each pair of ``a`` and ``b`` the texts of both (``text_a``, ``text_b``).
+def texts_of(docs: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts of the documents in ``ids``, so that all texts are shuffled once at most."""
+    return scratch.save(docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
 
-    Only texts that some pair needs travel beyond the first shuffle.
-    """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = scratch.save(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "pair-texts")
-    return pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+
+def pair_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each pair of ``a`` and ``b`` the texts of both (``text_a``, ``text_b``)."""
+    return pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, scratch: Scratch, size: int, percent: int):
+def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, scratch: Scratch, size: int, percent: int):
     """The pairs that reach the similarity, checked on signatures, then on full sets."""
     minima = sketches.select("doc_id", "minima")
     signed = pairs.join(minima.toDF("a", "minima_a"), "a").join(minima.toDF("b", "minima_b"), "b")
     likely = scratch.save(
         signed.select("a", "b", "minima_a", "minima_b").mapInArrow(_alike, "a long, b long"), "likely-pairs"
     )
-    texts = pair_texts(likely, docs, scratch).select("a", "b", "text_a", "text_b")
-    links = texts.mapInArrow(_linked(size, percent), "a long, b long")
+    both = pair_texts(likely, texts).select("a", "b", "text_a", "text_b")
+    links = both.mapInArrow(_linked(size, percent), "a long, b long")
     return scratch.save(links.toDF("u", "v"), "links")
 
 
@@ -200,10 +200,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
             sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "copies"
         )
         buckets = _buckets(sketches, copies, scratch)
+        texts = texts_of(docs, buckets.select(F.col("doc").alias("doc_id")), scratch)
         pairs = buckets.where("doc <> pivot").select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))
-        links = _confirm(pairs.distinct(), sketches, docs, scratch, words, percent)
+        links = _confirm(pairs.distinct(), sketches, texts, scratch, words, percent)
         found = components(links, scratch)
-        more = _confirm(_across(buckets, found, sketches, scratch, percent), sketches, docs, scratch, words, percent)
+        more = _confirm(_across(buckets, found, sketches, scratch, percent), sketches, texts, scratch, words, percent)
         if not more.isEmpty():
             found = components(links.unionAll(more), scratch)
         own = sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(copies, ["set_a", "set_b"], "left")
