@@ -4,14 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwatch.llm import near_dups
+from bidwatch.llm import decontamination, licenses, mixing, near_dups
 from bidwatch.plans.tables import table_path
+from bidwatch.session import Scratch
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return licenses.license_notices(documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark questions, and which."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    with Scratch(spark) as scratch:
+        found = decontamination.leaked_questions(documents(spark, data_dir), items, scratch)
+        return scratch.save(found, "leaks", last=True)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes."""
+    with Scratch(spark) as scratch:
+        return mixing.mix_sources(documents(spark, data_dir), scratch)[0]
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate group and whether it is the one to keep."""
     return near_dups.near_duplicates(documents(spark, data_dir))
