@@ -35,8 +35,10 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * _GOLDEN)
 _LOWER_CODE = _BYTE_CODE.copy()
 _LOWER_CODE[ord("A") : ord("Z") + 1] = _BYTE_CODE[ord("a") : ord("z") + 1]
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[list(BLANKS)] = False
+IN_WORD = np.ones(256, dtype=bool)
+IN_WORD[list(BLANKS)] = False
+#: For words of ASCII letters, digits and everything beyond ASCII, without punctuation.
+ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _powers = np.ones(1, dtype=np.uint64)
 
 
@@ -66,15 +68,20 @@ class Block:
 
     def hashes(self, lower: bool = True) -> np.ndarray:
         """A hash of each word; with ``lower``, A-Z count as a-z."""
-        length = self.end - self.start
-        if not len(length):
-            return np.zeros(0, dtype=np.uint64)
-        begin = np.cumsum(length) - length
-        inside = np.arange(begin[-1] + length[-1]) - np.repeat(begin - self.start, length)
-        place = inside - np.repeat(self.start, length)
-        codes = (_LOWER_CODE if lower else _BYTE_CODE)[self.data[inside]]
-        codes *= _byte_powers(int(length.max()))[place]
-        return mix(np.add.reduceat(codes, begin))
+        return span_hashes(self.data, self.start, self.end, lower)
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A hash of the bytes of each span; no span may be empty."""
+    length = end - start
+    if not len(length):
+        return np.zeros(0, dtype=np.uint64)
+    begin = np.cumsum(length) - length
+    inside = np.arange(begin[-1] + length[-1]) - np.repeat(begin - start, length)
+    place = inside - np.repeat(start, length)
+    codes = (_LOWER_CODE if lower else _BYTE_CODE)[data[inside]]
+    codes *= _byte_powers(int(length.max()))[place]
+    return mix(np.add.reduceat(codes, begin))
 
 
 def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,19 +98,24 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8), offsets
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a text column into blocks of about ``limit`` bytes of whole texts."""
+def blocks(
+    column: pa.Array | pa.ChunkedArray, in_word: np.ndarray = IN_WORD, limit: int = BLOCK_BYTES
+) -> Iterator[Block]:
+    """Cut a text column into blocks of about ``limit`` bytes of whole texts.
+
+    ``in_word`` tells for each byte whether it belongs to a word.
+    """
     data, offsets = text_buffers(column)
     row, n = 0, len(offsets) - 1
     while row < n:
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         own = offsets[row : stop + 1] - offsets[row]
-        yield _block(row, data[offsets[row] : offsets[stop]], own)
+        yield _block(row, data[offsets[row] : offsets[stop]], own, in_word)
         row = stop
 
 
-def _block(row: int, data: np.ndarray, offsets: np.ndarray) -> Block:
-    inside = _IN_WORD[data]
+def _block(row: int, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Block:
+    inside = in_word[data]
     before, after = np.zeros(len(data), dtype=bool), np.zeros(len(data), dtype=bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
