@@ -181,6 +181,30 @@ OUTPUT = [
 ]
 
 
+def _verdicts(texts: pa.Array, field: tuple[np.ndarray, float], least: float) -> pa.RecordBatch:
+    """The columns of ``OUTPUT`` for each text."""
+    weights, stay = field
+    parts = []
+    for block in blocks(texts):
+        hashes = block.hashes(lower=False)
+        lines = lines_of(block, hashes)
+        found = _counts(block, hashes, lines)
+        content = np.zeros(len(lines.doc), dtype=bool)
+        cuts = np.searchsorted(lines.doc, np.arange(len(block) + 1))
+        scores = lines.features @ weights
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            content[a:b] = decode(scores[a:b], stay)
+        words = found["n_words"]
+        inside = np.bincount(lines.doc, weights=lines.words * content, minlength=len(block))
+        found["base_failed"] = (words < 50) | (100 * found["n_repeat_words"] > 50 * words)
+        found["content_share"] = inside / np.maximum(words, 1)
+        found["kept"] = ~found["base_failed"] & (found["content_share"] >= least)
+        parts.append([found[name] for name, _ in OUTPUT])
+    kinds = {"long": np.int64, "boolean": bool, "double": float}
+    columns = zip(*parts, strict=True) if parts else [[np.zeros(0, dtype=kinds[of])] for _, of in OUTPUT]
+    return pa.record_batch([pa.array(np.concatenate(c)) for c in columns], [name for name, _ in OUTPUT])
+
+
 def quality_verdicts(docs: DataFrame, field: tuple[np.ndarray, float], least: float = 0.5) -> DataFrame:
     """Judge each document by its counts and by the share of its content.
 
@@ -194,27 +218,23 @@ def quality_verdicts(docs: DataFrame, field: tuple[np.ndarray, float], least: fl
     and a content share of ``least`` or more. Null and empty texts have no words
     and fail.
     """
-    weights, stay = field
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
-                hashes = block.hashes(lower=False)
-                lines = lines_of(block, hashes)
-                found = _counts(block, hashes, lines)
-                content = np.zeros(len(lines.doc), dtype=bool)
-                cuts = np.searchsorted(lines.doc, np.arange(len(block) + 1))
-                scores = lines.features @ weights
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    content[a:b] = decode(scores[a:b], stay)
-                words = found["n_words"]
-                inside = np.bincount(lines.doc, weights=lines.words * content, minlength=len(block))
-                found["base_failed"] = (words < 50) | (100 * found["n_repeat_words"] > 50 * words)
-                found["content_share"] = inside / np.maximum(words, 1)
-                found["kept"] = ~found["base_failed"] & (found["content_share"] >= least)
-                ids = batch.column(0)[block.row : block.row + len(block)]
-                yield pa.record_batch([ids, *(pa.array(found[name]) for name, _ in OUTPUT)], ["doc_id", *(n for n, _ in OUTPUT)])
+            found = _verdicts(batch.column(1), field, least)
+            yield pa.record_batch([batch.column(0), *found.columns], ["doc_id", *found.schema.names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = ", ".join([f"doc_id {kind}", *(f"{name} {of}" for name, of in OUTPUT)])
     return docs.select("doc_id", "text").mapInArrow(judge, schema)
+
+
+def good_documents(docs: DataFrame, field: tuple[np.ndarray, float], least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns."""
+    at, names = docs.columns.index("text"), [name for name, _ in OUTPUT]
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(_verdicts(batch.column(at), field, least).column(names.index("kept")))
+
+    return docs.mapInArrow(keep, docs.schema)
