@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidwatch.llm.near_dups import pair_texts, texts_of
-from bidwatch.llm.neighbours import shared_keys, spans
+from bidwatch.llm.neighbours import joined_spans, shared_keys
 from bidwatch.llm.suffixes import minimisers
 from bidwatch.llm.words import blocks, mix, shingles, windows
 from bidwatch.session import Scratch
@@ -89,31 +89,38 @@ def _overlaid(keys: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     return count[:length] >= LEAST_HASHES
 
 
-def alike_places(one: np.ndarray, other: np.ndarray, open_: np.ndarray, width: int, percent: int) -> np.ndarray:
-    """Where windows of ``width`` shingles begin whose similarity to the other text reaches the percentage.
+def alike_spans(one: np.ndarray, other: np.ndarray, open_: np.ndarray, width: int, percent: int) -> np.ndarray:
+    """The runs of shingles that the other text has nearly the same, as rows of first and last place.
 
-    If ``n`` of a window's shingles are also in the other's, two windows have
-    ``n`` of ``2 * width - n`` in common. Only windows of open places count.
+    If ``n`` of the shingles of a window of ``width`` are also in the other text's,
+    the windows have ``n`` of ``2 * width - n`` in common, which must reach the
+    percentage. Windows that touch or overlap are one run, without the shingles at
+    its ends that only one text has. Only open places count.
     """
     if len(one) < width:
-        return np.zeros(0, dtype=np.int64)
-    total = np.concatenate([[0], np.cumsum(np.isin(one, other) & open_)])
+        return np.zeros((0, 2), dtype=np.int64)
+    both = np.isin(one, other) & open_
+    total = np.concatenate([[0], np.cumsum(both)])
     common = total[width:] - total[:-width]
-    return np.flatnonzero(100 * common >= percent * (2 * width - common))
+    begin = np.flatnonzero(100 * common >= percent * (2 * width - common))
+    cut = np.flatnonzero(np.diff(begin) > width)
+    start, stop = begin[np.append(0, cut + 1)[: len(begin)]], begin[np.append(cut, -1)[: len(begin)]] + width
+    shared = np.flatnonzero(both)
+    return np.column_stack([shared[np.searchsorted(shared, start)], shared[np.searchsorted(shared, stop) - 1]])
 
 
 def _compared(size: int, width: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_shingled(batch.column(k), size) for k in (3, 4)]
+            texts, rows = [_shingled(batch.column(k), size) for k in (3, 4)], []
             for row, (one, other) in enumerate(zip(*texts, strict=True)):
-                keys, places, theirs = (np.array([w[name] for w in batch.column(2)[row].as_py()]) for name in ("key", "place", "first_place"))
-                found = alike_places(one, other, _overlaid(keys, places, len(one)), width, percent)
-                back = alike_places(other, one, _overlaid(keys, theirs, len(other)), width, percent)
-                a, b = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-                doc = np.repeat([a, b], [len(found), len(back)])
-                columns = [doc, np.concatenate([found, back]), np.full(len(doc), min(a, b))]
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc", "place", "first_doc"])
+                a, b, found = (batch.column(k)[row].as_py() for k in range(3))
+                keys, places, theirs = (np.array([w[name] for w in found]) for name in ("key", "place", "first_place"))
+                for doc, own, text, against in ((a, places, one, other), (b, theirs, other, one)):
+                    for start, last in alike_spans(text, against, _overlaid(keys, own, len(text)), width, percent).tolist():
+                        rows.append((doc, start, last + size, min(a, b)))
+            columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T
+            yield pa.record_batch([pa.array(c) for c in columns], ["doc", "start", "stop", "first_doc"])
 
     return compare
 
@@ -163,7 +170,7 @@ def near_passages(docs: DataFrame, scratch: Scratch, words: int = 50, size: int
     and ``first_doc_id``, the smallest doc_id that it was found alike with, or its
     own. Two windows of ``words`` words are alike if their sets of ``size``-word
     shingles have a Jaccard similarity of ``percent``; windows that touch or overlap
-    are one passage. A-Z count as a-z. Shorter, empty and null texts and rows
+    are one passage, which begins and ends with words that both have. A-Z count as a-z. Shorter, empty and null texts and rows
     without a doc_id have none; rows that repeat a doc_id count as one document.
 
     Of the texts that share a window's minimum, each is compared with the first
@@ -180,8 +187,7 @@ def near_passages(docs: DataFrame, scratch: Scratch, words: int = 50, size: int
     pairs = scratch.save(pairs.where(hashes >= LEAST_HASHES), "passage-pairs")
     texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), scratch)
     both = pair_texts(pairs, texts).select("a", "b", "windows", "text_a", "text_b")
-    alike = both.mapInArrow(_compared(size, width, percent), "doc long, place long, first_doc long")
-    found = spans(alike.groupBy("doc", "place").agg(F.min("first_doc").alias("first_doc")), words)
+    found = joined_spans(both.mapInArrow(_compared(size, width, percent), "doc long, start long, stop long, first_doc long"))
     return found.select(
         F.col("doc").alias("doc_id"), F.col("start").alias("start_word"), (F.col("stop") - F.col("start")).alias("n_words"),
         F.col("first_doc").alias("first_doc_id"),

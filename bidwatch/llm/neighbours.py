@@ -59,15 +59,13 @@ def shared_keys(rows: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     return found.where("first_doc is not null").unionAll(closed)
 
 
-def spans(places: DataFrame, size: int) -> DataFrame:
-    """Join the windows of ``size`` words at each ``doc`` and ``place`` that touch or overlap.
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """Join the spans ``doc, start, stop`` of a document that touch or overlap.
 
-    Returns ``doc, start, stop`` and ``first_doc``, the smallest of the joined rows.
+    Each keeps the smallest ``first_doc`` of its parts.
     """
-    order = Window.partitionBy("doc").orderBy("place")
-    rows = places.withColumn("new", F.coalesce(F.col("place") > F.lag("place").over(order) + size, F.lit(True)).cast("int"))
-    rows = rows.withColumn("span", F.sum("new").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    joined = rows.groupBy("doc", "span").agg(
-        F.min("place").alias("start"), (F.max("place") + size).alias("stop"), F.min("first_doc").alias("first_doc")
-    )
-    return joined.drop("span")
+    before = Window.partitionBy("doc").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    rows = spans.withColumn("new", F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True)).cast("int"))
+    order = Window.partitionBy("doc").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.withColumn("span", F.sum("new").over(order)).groupBy("doc", "span")
+    return joined.agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_doc").alias("first_doc")).drop("span")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwatch.llm.neighbours import shared_keys, spans
+from bidwatch.llm.neighbours import joined_spans, shared_keys
 from bidwatch.llm.words import blocks, windows
 from bidwatch.session import Scratch
 
@@ -95,7 +95,8 @@ def shared_passages(docs: DataFrame, scratch: Scratch, words: int = 50, prefix:
     anchors = shared_keys(suffixes, scratch, "suffixes").groupBy("doc").agg(F.collect_set("place").alias("anchors"))
     anchored = docs.join(anchors.withColumnRenamed("doc", "doc_id"), "doc_id").select("doc_id", "text", "anchors")
     longer = anchored.mapInArrow(_extended(words, prefix), "key long, doc long, place long")
-    found = spans(shared_keys(longer, scratch, "passages"), words)
+    passages = shared_keys(longer, scratch, "passages")
+    found = joined_spans(passages.select("doc", F.col("place").alias("start"), (F.col("place") + words).alias("stop"), "first_doc"))
     return found.select(
         F.col("doc").alias("doc_id"), F.col("start").alias("start_word"), (F.col("stop") - F.col("start")).alias("n_words"),
         F.col("first_doc").alias("first_doc_id"),
