@@ -28,19 +28,20 @@ UNITS = (
 
 def plain_words(text: Column) -> Column:
     """The text with single spaces between its words."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
 
 
 def template(plain: Column) -> Column:
     """Placeholders for names (capitals within a sentence), numbers and their
-    units; other words in lower case, without punctuation at either end. The
-    number of words stays the same."""
-    named = F.regexp_replace(plain, r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}'-]*", NAME)
-    numbered = F.regexp_replace(named, r"\p{Nd}+(?:[.,:/]\p{Nd}+)*", NUMBER)
-    measured = F.regexp_replace(numbered, rf"(?<={NUMBER}|{NUMBER} )(?:{UNITS})(?![\p{{L}}{NUMBER}])", UNIT)
-    inner = rf"[\p{{L}}{NUMBER}{NAME}{UNIT}]"
-    outer = rf"[^\p{{L}}{NUMBER}{NAME}{UNIT} ]+"
-    return F.lower(F.regexp_replace(measured, rf"(?<={inner}){outer}(?= |$)|(?<= |^){outer}(?={inner})", ""))
+    units; other words in lower case and without punctuation. As many spaces stay
+    as there were, so words keep their places, though some may be empty.
+
+    Each pattern begins with the rarest thing it needs, which keeps it fast.
+    """
+    named = F.regexp_replace(plain, r"\p{Lu}(?<=[\p{Ll},;] .)[\p{L}'-]*", NAME)
+    numbered = F.regexp_replace(named, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
+    measured = F.regexp_replace(numbered, rf"{NUMBER}( ?)(?:{UNITS})(?![\p{{L}}{NUMBER}])", rf"{NUMBER}$1{UNIT}")
+    return F.lower(F.regexp_replace(measured, r"[!-\"&-/:-?\[-`{-~]+", ""))
 
 
 def _hashes(words: str, step: int) -> Column:
@@ -53,7 +54,7 @@ def _hashes(words: str, step: int) -> Column:
 
 def _question_windows(items: DataFrame) -> DataFrame:
     """Every window of each question, but those that are mostly placeholders."""
-    rows = items.select("item_id", "template", F.posexplode(_hashes("template", 1)).alias("item_at", "window"))
+    rows = items.select("item_id", "template", F.posexplode_outer(_hashes("template", 1)).alias("item_at", "window"))
     literal = f"size(filter(slice(template, item_at + 1, {WINDOW}), w -> w not in ('{NUMBER}', '{NAME}', '{UNIT}')))"
     return rows.where(f"{literal} >= {WINDOW // 2}").select("window", "item_id", "item_at")
 
@@ -79,12 +80,13 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, pe
     windows = scratch.save(_question_windows(items), "question-windows")
     docs = docs.where("doc_id is not null").select("doc_id", plain_words(F.col("text")).alias("plain"))
     told = docs.select("doc_id", F.split(template(F.col("plain")), " ").alias("words"))
-    told = told.select("doc_id", F.posexplode(_hashes("words", STEP)).alias("step", "window"))
+    # The outer form keeps Spark from filtering on the windows first, for which it would make the template anew each time.
+    told = told.select("doc_id", F.posexplode_outer(_hashes("words", STEP)).alias("step", "window"))
     shift = (F.col("step") * STEP - F.col("item_at")).alias("shift")
     hits = scratch.save(told.join(windows, "window").select("doc_id", "item_id", shift).distinct(), "window-hits")
 
     pairs = docs.join(hits, "doc_id").join(items, "item_id")
-    pairs = pairs.select(
+    split = pairs.select(
         "doc_id",
         "item_id",
         "shift",
@@ -93,6 +95,8 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, pe
         F.split("plain", " ").alias("doc_words"),
         F.split(template(F.col("plain")), " ").alias("doc_template"),
     )
+    # Saved, so that the template is made once per text and not within the comparison of each word.
+    pairs = scratch.save(split, "compared-texts")
     # Words of the question beside those of the document at the same distance; a document's missing words are null.
     aligned = F.expr(
         "transform(template, (word, i) -> named_struct('same', coalesce(word = get(doc_template, i + shift), false),"
