@@ -9,36 +9,28 @@ its bids, to the shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidwatch.functions.columns import quoted
 
-# Category values become feature columns, so their number must stay small.
-MAX_CATEGORIES = 1000
-
-
 def count_per_key(df: DataFrame, key: str, out: str = "n") -> DataFrame:
     """Rows per non-NULL key."""
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
-def category_values(df: DataFrame, col: str, max_values: int = MAX_CATEGORIES) -> list[str]:
+def category_values(df: DataFrame, col: str) -> list[str]:
     """Distinct non-NULL values of ``col`` in code-point order.
 
-    Only the distinct values reach the driver; the count is checked against
-    ``max_values`` before they are fetched, because each value becomes a
-    column of the feature table.
+    Each value names a column of the feature table, so they are fetched; the
+    rows they come from are not.
     """
-    distinct = df.where(F.col(col).isNotNull()).select(col).distinct()
-    limited = distinct.limit(max_values + 1).collect()
-    if len(limited) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values")
-    return sorted(r[0] for r in limited)
+    return sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())
 
 
-def category_table(df: DataFrame, col: str, prefix: str, max_values: int = MAX_CATEGORIES) -> DataFrame:
+def category_table(df: DataFrame, col: str, prefix: str) -> DataFrame:
     """(value, position, feature): distinct values, 1-based rank, feature name."""
     values = (
         df.where(F.col(col).isNotNull())
@@ -64,38 +56,33 @@ def category_flags_wide(
     )
 
 
-def category_flags_long(df: DataFrame, key: str, col: str, values: Sequence[str]) -> DataFrame:
-    """(key, value, flag) for every key and every value of ``values``.
+def category_flags_long(df: DataFrame, key: str, col: str) -> DataFrame:
+    """(key, value, flag) for every key and every value of ``col``.
 
-    Values that differ only by case are distinct categories, so the
-    intermediate flag columns are named by position, not by value.
+    The result has a row per pair, so the distinct keys are paired with the
+    distinct values; the pairs that occur are then joined to them.
     """
-    names = [f"_f{i}" for i in range(len(values))]
-    wide = category_flags_wide(df, key, col, values, names)
-    pairs = ", ".join(f"'{_sql_str(v)}', {n}" for v, n in zip(values, names))
-    return wide.selectExpr(
-        quoted(key), f"stack({len(values)}, {pairs}) as ({quoted(col)}, flag)"
-    ).withColumn("flag", F.col("flag").cast("int"))
+    seen = df.where(F.col(key).isNotNull() & F.col(col).isNotNull()).select(key, col).distinct()
+    keys = df.where(F.col(key).isNotNull()).select(key).distinct()
+    every = keys.crossJoin(df.where(F.col(col).isNotNull()).select(col).distinct())
+    flagged = every.join(seen.withColumn("_seen", F.lit(1)), [key, col], "left")
+    return flagged.select(key, col, F.coalesce("_seen", F.lit(0)).cast("int").alias("flag"))
 
 
 def flag_feature_names(values: Sequence[str], prefix: str) -> list[str]:
     """Feature column names ``prefix + value`` with spaces as underscores.
 
-    Values that would give the same name (Spark column names ignore case)
-    get their 1-based position appended, so every flag keeps its own column.
+    Of values that would give the same name (Spark column names ignore case)
+    the one in lower case keeps it; the others get a checksum of the value
+    appended, so a name doesn't change when other values appear.
     """
-    names, seen = [], set()
-    for i, v in enumerate(values, start=1):
-        n = prefix + v.replace(" ", "_")
-        if n.lower() in seen:
-            n = f"{n}_{i}"
-        seen.add(n.lower())
-        names.append(n)
-    return names
-
-
-def _sql_str(v: str) -> str:
-    return v.replace("\\", "\\\\").replace("'", "\\'")
+    plain = {}
+    for v in sorted(values, key=lambda v: (v != v.lower(), v)):
+        plain.setdefault(v.replace(" ", "_").lower(), v)
+    return [
+        prefix + v.replace(" ", "_") + ("" if plain[v.replace(" ", "_").lower()] == v else f"_{crc32(v.encode()):08x}")
+        for v in values
+    ]
 
 
 def distinct_counts(df: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bidwatch.functions.columns import quoted
 from bidwatch.operators.ranking import running_totals
+from bidwatch.session import keep
 
 
 def _stack(columns: Sequence[str], value_of) -> str:
@@ -88,11 +89,12 @@ def stratified_folds(
     c with n rows gives fold i ``n div k`` rows plus one when
     ``pmod(i - o, k) < n mod k``, where o counts the rows of the classes
     whose first row comes earlier. Row ranks within a class come from a
-    bucketed running count; ``bucket`` (default: the key's first two
-    characters) must be monotone in the key.
+    bucketed running count; ``bucket`` must be monotone in the key. By default
+    it is the row's partition after dealing the rows out by ranges of the key.
     """
     if bucket is None:
-        bucket = F.substring(F.col(key).cast("string"), 1, 2)
+        df = keep(df.repartitionByRange(key).withColumn("_range", F.spark_partition_id()))
+        bucket = F.col("_range")
     classes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"), F.min(key).alias("_first"))
     earlier = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
     classes = classes.withColumn("_o", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
@@ -111,4 +113,4 @@ def stratified_folds(
     ranked = ranked.join(F.broadcast(classes), on=label)
     r = F.col("cum__one") - 1
     fold = sum((F.when(r >= F.col(f"_e{i}"), 1).otherwise(0) for i in range(k - 1)), F.lit(0))
-    return ranked.withColumn("fold", fold.cast("int")).drop("_one", "cum__one", *[f"_e{i}" for i in range(k - 1)])
+    return ranked.withColumn("fold", fold.cast("int")).drop("_range", "_one", "cum__one", *[f"_e{i}" for i in range(k - 1)])

@@ -50,8 +50,7 @@ def merchandise_values(log: DataFrame) -> DataFrame:
 
 
 def merchandise_flags(log: DataFrame) -> DataFrame:
-    values = activity.category_values(log, "merchandise")
-    return activity.category_flags_long(log, KEY, "merchandise", values)
+    return activity.category_flags_long(log, KEY, "merchandise")
 
 
 def distinct_counts(log: DataFrame) -> DataFrame:
@@ -265,13 +264,14 @@ def approx_distinct_counts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 # --------------------------------------------------------------- folder jobs
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+def _log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The cleaned log, materialised once in the shared folder.
 
     Every aggregate of a job reads this copy, so the raw log is scanned and
     de-duplicated once per job instead of once per branch of the plan.
     """
-    return keep(tables.bid_log(spark, data_dir))
+    log = tables.bid_log(spark, data_dir)
+    return keep(log.select(*columns) if columns else log)
 
 
 def _log_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +288,7 @@ def merchandise_values_job(spark, data_dir):
 
 
 def merchandise_flags_job(spark, data_dir):
-    return merchandise_flags(_log(spark, data_dir))
+    return merchandise_flags(_log(spark, data_dir, KEY, "merchandise"))
 
 
 def distinct_counts_job(spark, data_dir):
@@ -348,11 +348,11 @@ def url_entropy_job(spark, data_dir):
 
 
 def bids_per_auction_stats_job(spark, data_dir):
-    return bids_per_auction_stats(_log(spark, data_dir))
+    return bids_per_auction_stats(_log(spark, data_dir, KEY, AUCTION))
 
 
 def bid_time_stats_job(spark, data_dir):
-    return bid_time_stats(_log(spark, data_dir))
+    return bid_time_stats(_log(spark, data_dir, KEY, "time"))
 
 
 def ordered_bid_log_job(spark, data_dir):
@@ -360,7 +360,7 @@ def ordered_bid_log_job(spark, data_dir):
 
 
 def log_histogram_job(spark, data_dir):
-    return bid_count_histogram(_log(spark, data_dir))
+    return bid_count_histogram(_log(spark, data_dir, KEY))
 
 
 def approx_distinct_counts_job(spark, data_dir):
