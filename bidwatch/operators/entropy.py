@@ -2,40 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwatch.functions.columns import entropy_term
 
-
-def value_counts_with_totals(df: DataFrame, key: str, col: str) -> DataFrame:
-    """(key, col, n, total): counts per (key, value), NULL value included,
-    with the key's total row count alongside.
-
-    The window runs over the per-(key, value) counts, not over the raw rows.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy(key))
-    return counts.withColumn("total", total)
+def value_counts(df: DataFrame, key: str, col: str) -> DataFrame:
+    """(key, col, n): rows per key and value, the NULL value included."""
+    return df.where(F.col(key).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n"))
 
 
 def value_shares(df: DataFrame, key: str, col: str) -> DataFrame:
     """(key, col, n, share) for non-NULL values; share divides by all the
-    key's rows, NULL values included, so shares may sum to less than 1."""
-    t = value_counts_with_totals(df, key, col)
-    return t.where(F.col(col).isNotNull()).select(
+    key's rows, NULL values included, so shares may sum to less than 1.
+
+    The totals are joined, so a key with very many values can be split.
+    """
+    counts = value_counts(df, key, col)
+    totals = counts.groupBy(key).agg(F.sum("n").alias("total"))
+    return counts.where(F.col(col).isNotNull()).join(totals, key).select(
         key, col, F.col("n").cast("bigint").alias("n"), (F.col("n") / F.col("total")).alias("share")
     )
 
 
 def entropy(df: DataFrame, key: str, col: str, out: str) -> DataFrame:
-    """Shannon entropy in bits of each key's values; 0 when it has none."""
-    t = value_counts_with_totals(df, key, col)
-    share = F.col("n") / F.col("total")
-    term = F.when(F.col(col).isNotNull(), F.col("n") / F.col("total") * F.log2(share))
-    return t.groupBy(key).agg(
-        F.coalesce(F.lit(0.0) - F.sum(term), F.lit(0.0)).alias(out)
-    )
-
+    """Shannon entropy in bits of each key's values; 0 when it has none.
 
-__all__ = ["entropy", "entropy_term", "value_counts_with_totals", "value_shares"]
+    With ``t`` rows of a key, the sum of ``n / t * log2(n / t)`` needs only the
+    sums of ``n`` and ``n * log2(n)``, which Spark combines before the shuffle.
+    """
+    present = F.col(col).isNotNull()
+    sums = value_counts(df, key, col).groupBy(key).agg(
+        F.sum("n").alias("total"),
+        F.sum(F.when(present, F.col("n"))).alias("known"),
+        F.sum(F.when(present, F.col("n") * F.log2("n"))).alias("weighted"),
+    )
+    bits = (F.col("known") * F.log2("total") - F.col("weighted")) / F.col("total")
+    return sums.select(key, F.coalesce(bits, F.lit(0.0)).alias(out))

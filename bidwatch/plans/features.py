@@ -85,9 +85,9 @@ def bidder_features(
     """The feature table of ``roster`` (see the module docstring).
 
     ``merchandise`` fixes the flag columns (pass the training values when
-    scoring); by default they are the log's values. Without ``compat``,
-    statistics are filled from ``fill_means`` (one row of column means,
-    usually those of the training table) when given.
+    scoring); by default they are the log's values. Missing statistics are
+    filled from ``fill_means`` (one row of column means, usually those of the
+    training table) when given.
     """
     if merchandise is None:
         merchandise = activity.category_values(log, "merchandise")
@@ -97,7 +97,7 @@ def bidder_features(
     zero = ["no_of_bids", *flags, *bids.DISTINCT_COLUMNS, "mean_bids_per_auction", "no_of_auction_won",
             "ip_entropy", "url_entropy"]
     out = activity.zero_fill(out, zero)
-    if compat or fill_means is None:
+    if fill_means is None:
         if labelled:
             out = imputation.fill_group_mean(out, IMPUTED, LABEL)
         else:

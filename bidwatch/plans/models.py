@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidwatch.functions.columns import positive_class_probability
 from bidwatch.operators import boosting, evaluation, forest, knn, logistic, selection
 from bidwatch.plans import snapshots, tables
 from bidwatch.session import keep
@@ -288,20 +287,15 @@ def forest_search(m: ModelInputs, trees=FOREST_TREES, depths=FOREST_DEPTHS, spli
 
 
 def forest_refit(m: ModelInputs, trees: int, depth: int, per_split: int):
-    from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
     assembler = VectorAssembler(inputCols=[f"`{c}`" for c in m.features], outputCol="_features")
-    model = RandomForestClassifier(
-        labelCol=LABEL, featuresCol="_features", numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy=str(per_split), seed=FOREST_SEED,
-    ).fit(assembler.transform(m.train))
-    return assembler, model
+    return assembler, forest.fit_forest(assembler.transform(m.train), LABEL, trees, depth, per_split, FOREST_SEED)
 
 
 def forest_predict(assembler, model, queries: DataFrame) -> DataFrame:
     out = model.transform(assembler.transform(queries))
-    return out.select(KEY, positive_class_probability("probability").alias("prediction"))
+    return out.select(KEY, "prediction")
 
 
 def forest_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,14 @@ test AS (SELECT DISTINCT bidder_id FROM bidder_test),
 counts AS (SELECT bidder_id, count(*) AS n FROM log GROUP BY bidder_id)
 """
 
+TRAIN_ROSTER_REJECTS = """
+SELECT bidder_id, any_value(payment_account) AS payment_account, any_value(address) AS address,
+       first(outcome) AS outcome, count(*) AS copies
+FROM bidder_train
+WHERE bidder_id IS NOT NULL AND (outcome IS NULL OR outcome NOT IN (0.0, 1.0))
+GROUP BY bidder_id
+"""
+
 ROSTER_COVERAGE = CLEAN_LOG_CTE + _ROSTERS + """
 SELECT 'train' AS cohort, count(*) AS bidders, count(c.n) AS with_bids, coalesce(sum(c.n), 0)::BIGINT AS bids
 FROM train LEFT JOIN counts c USING (bidder_id)

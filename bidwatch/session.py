@@ -46,6 +46,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/bidwatch/{name}-{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A fresh location that a job's lazy result still reads; deleted when Python ends."""
+    path = scratch_path(spark, name)
+    atexit.register(delete_own, spark, path)
+    return path
+
+
 def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder if it is not yet."""
     sc = spark.sparkContext
@@ -76,10 +83,8 @@ class Scratch:
         self.paths: list[str] = []
 
     def save(self, df: DataFrame, name: str, last: bool = False) -> DataFrame:
-        path = scratch_path(self.spark, name)
-        if last:
-            atexit.register(delete_own, self.spark, path)
-        else:
+        path = lasting_path(self.spark, name) if last else scratch_path(self.spark, name)
+        if not last:
             self.paths.append(path)
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ from bidwatch.sources.bid_log import (
     read_bid_log,
     write_clean_log,
 )
-from bidwatch.sources.csv_io import csv_scan_inferred, csv_scan_named, write_csv
+from bidwatch.sources.csv_io import csv_scan_named, csv_scan_text, write_csv
 from bidwatch.sources.feature_tables import feature_columns, read_feature_table
 from bidwatch.sources.rosters import (
     TEST_ROSTER_SCHEMA,
@@ -29,8 +29,8 @@ __all__ = [
     "clean_bid_log",
     "clean_test_roster",
     "clean_train_roster",
-    "csv_scan_inferred",
     "csv_scan_named",
+    "csv_scan_text",
     "feature_columns",
     "quarantined_bids",
     "read_bid_log",

@@ -1,21 +1,29 @@
-"""CSV scans and sinks, the hand-off format of the original scripts."""
+"""CSV scans and sinks that keep every character of a text.
+
+Fields are quoted and quotes within them doubled, so commas, backslashes and
+line breaks need no escapes. A text may hold line breaks, so one task reads a
+whole file: write many files of a moderate size rather than a few huge ones.
+NULL and the empty text both load as NULL.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+DIALECT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def csv_scan_named(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV, skip the header and name the columns by position."""
-    return spark.read.csv(path, schema=schema, header=True, enforceSchema=True)
+    """Read CSV, skip the header and bind the columns to ``schema`` by position."""
+    return spark.read.csv(path, schema=schema, enforceSchema=True, multiLine=True, **DIALECT)
 
 
-def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV taking names from the header and inferring types."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV taking names from the header; every column is text."""
+    return spark.read.csv(path, multiLine=True, **DIALECT)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a directory of CSV parts with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").csv(path, quoteAll=True, emptyValue="", **DIALECT)

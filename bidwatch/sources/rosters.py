@@ -39,12 +39,11 @@ def clean_train_roster(roster: DataFrame, label: str = "outcome") -> DataFrame:
 
 
 def rejected_labels(roster: DataFrame, label: str = "outcome") -> DataFrame:
-    """The side output of :func:`clean_train_roster`: bidders with an unusable label."""
-    return (
-        clean_test_roster(roster)
-        .where(~F.coalesce(F.col(label).isin(list(LABELS)), F.lit(False)))
-        .select("bidder_id", label)
-    )
+    """The side output of :func:`clean_train_roster`: bidders with an unusable
+    label, as written, and how many rows (``copies``) each has."""
+    unusable = roster.where(F.col("bidder_id").isNotNull() & ~F.coalesce(F.col(label).isin(list(LABELS)), F.lit(False)))
+    others = [c for c in roster.columns if c != "bidder_id"]
+    return unusable.groupBy("bidder_id").agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
 
 
 def require_both_classes(roster: DataFrame, label: str = "outcome") -> DataFrame:

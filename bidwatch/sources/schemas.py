@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidwatch.functions.columns import quoted
+from bidwatch.sources.csv_io import csv_scan_named
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -18,7 +19,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str =
     header line is skipped, not trusted).
     """
     if fmt == "csv":
-        return spark.read.csv(path, schema=schema, header=True, enforceSchema=True)
+        return csv_scan_named(spark, path, schema)
     raw = spark.read.format(fmt).load(path)
     if len(raw.columns) < len(schema.fields):
         raise ValueError(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from bidwatch.operators import evaluation, forest
@@ -17,15 +17,15 @@ def inputs(spark, sf001):
 
 
 def test_node_table_descent_reproduces_mllib(spark, inputs, monkeypatch):
-    """Reading the saved trees back and descending them gives MLlib's own probabilities."""
+    """Reading the saved trees back and descending them gives MLlib's own predictions."""
     saved = {}
-    original = RandomForestClassificationModel.write
+    original = RandomForestRegressionModel.write
 
     def remember(self):
         saved["model"] = self
         return original(self)
 
-    monkeypatch.setattr(RandomForestClassificationModel, "write", remember)
+    monkeypatch.setattr(RandomForestRegressionModel, "write", remember)
     nodes = forest.fit_forest_nodes(inputs.train, inputs.features, "outcome", 12, 4, 3, seed=7)
     model = saved["model"]
     rows = inputs.test.select("bidder_id", models._x_array(inputs).alias("_x"))
@@ -35,8 +35,8 @@ def test_node_table_descent_reproduces_mllib(spark, inputs, monkeypatch):
 
     vec = VectorAssembler(inputCols=[f"`{c}`" for c in inputs.features], outputCol="_features").transform(inputs.test)
     theirs = {
-        r.bidder_id: float(r.probability[1])
-        for r in model.setFeaturesCol("_features").transform(vec).select("bidder_id", "probability").collect()
+        r.bidder_id: r.prediction
+        for r in model.setFeaturesCol("_features").transform(vec).select("bidder_id", "prediction").collect()
     }
     assert ours.keys() == theirs.keys()
     for k in ours:

@@ -8,8 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from bidwatch.plans import bids, features
-from bidwatch.sources.bid_log import BID_LOG_SCHEMA, clean_bid_log
+from bidwatch.plans import bids, features, tables
+from bidwatch.sources.bid_log import BID_LOG_SCHEMA, clean_bid_log, quarantined_bids
 from bidwatch.streaming import jobs as streams
 from tests.conftest import data_root
 
@@ -118,6 +118,24 @@ def test_stream_resumes_after_a_stop(spark):
     _same(_rows(counts, ["bidder_id"]), _rows(want, ["bidder_id"]))
 
 
+def test_streams_do_not_depend_on_batches(spark):
+    folder = tempfile.mkdtemp(prefix="bidwatch-stream-")
+    src = os.path.join(folder, "src")
+    _write_parts(spark, src, 3, [0, 1, 2])
+    glob = os.path.join(src, "part_*", "*.parquet")
+    raw = spark.read.parquet(os.path.join(data_root(), "odd", "bid_log.parquet"))
+    rejects = streams.run_log_quarantine(spark, glob, os.path.join(folder, "q"), files_per_batch=1)
+    _same(_rows(rejects, ["bid_id"]), _rows(quarantined_bids(raw), ["bid_id"]))
+    roster = tables.test_roster(spark, os.path.join(data_root(), "odd"))
+    stored = tables.features_train(spark, os.path.join(data_root(), "sf0.01"))
+    scores = [
+        _rows(streams.run_bot_scoring(spark, glob, roster, stored, os.path.join(folder, f"s{n}"), files_per_batch=n), ["bidder_id"])
+        for n in (1, 3)
+    ]
+    assert scores[0]
+    _same(*scores)
+
+
 def test_stream_gap_stats_equal_batch(spark):
     folder = tempfile.mkdtemp(prefix="bidwatch-stream-")
     src = os.path.join(folder, "src")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from bidwatch.plans import rosters, rosters_sql, snapshots, snapshots_sql
+from bidwatch.plans import handoff, rosters, rosters_sql, snapshots, snapshots_sql
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -14,6 +14,8 @@ CASES = [
     (rosters.bid_log_clean_job, rosters_sql.BID_LOG_CLEAN, ["bid_id"], 1e-12),
     (rosters.bid_log_quarantine_job, rosters_sql.BID_LOG_QUARANTINE, ["bid_id"], 1e-12),
     (rosters.train_roster_clean_job, rosters_sql.TRAIN_ROSTER_CLEAN, ["bidder_id"], 1e-12),
+    (rosters.train_roster_rejects_job, rosters_sql.TRAIN_ROSTER_REJECTS, ["bidder_id"], 1e-12),
+    (handoff.csv_bid_log_job, rosters_sql.BID_LOG_CLEAN, ["bid_id"], 1e-12),
     (rosters.test_roster_clean_job, rosters_sql.TEST_ROSTER_CLEAN, ["bidder_id"], 1e-12),
     (rosters.roster_coverage_job, rosters_sql.ROSTER_COVERAGE, ["cohort"], 1e-12),
     (rosters.bidder_activity_job, rosters_sql.BIDDER_ACTIVITY, ["bidder_id", "roster"], 1e-12),
