@@ -2,14 +2,16 @@
 
 For one hash function, all subsequences around a text position in which it has
 the smallest value form one compact window: a node of the Cartesian tree over
-the values. Texts whose windows have the same minimum share signatures there;
-where the windows of several hash functions lie over one another, the texts are
-compared.
+the values. Texts whose windows have the same minimum are compared with the first
+of them. A common phrase can hold the minimum in many texts, so those that share
+the minima of two hash functions there are compared among themselves too, and
+passages that are equal word for word are looked up as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,13 @@ from pyspark.sql import functions as F
 
 from bidwatch.llm.near_dups import pair_texts, texts_of
 from bidwatch.llm.neighbours import joined_spans, shared_keys
-from bidwatch.llm.suffixes import minimisers
+from bidwatch.llm.suffixes import anchored_passages, minimisers
 from bidwatch.llm.words import blocks, mix, shingles, windows
 from bidwatch.session import Scratch
 
-#: A passage at similarity 0.75 agrees in two of these or more with a probability of 95 %, an equal one always;
+#: A passage at similarity 0.75 agrees in one of these or more with a probability of 99.6 %, in two or more with 95 %;
 #: longer passages have several chances.
-HASHES, LEAST_HASHES = 4, 2
+HASHES = 4
 
 
 def compact_windows(values: np.ndarray, first: np.ndarray, size: int, width: int) -> np.ndarray:
@@ -77,16 +79,57 @@ def _signed_windows(size: int, width: int):
     return signed
 
 
-def _overlaid(keys: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """The places of a text that lie in windows of enough hash functions."""
-    count = np.zeros(length + 1, dtype=np.int64)
-    for k in range(HASHES):
-        change = np.zeros(length + 1, dtype=np.int64)
-        own = places[keys & 3 == k]
-        np.add.at(change, np.minimum(own >> 32, length), 1)
-        np.add.at(change, np.minimum(own & 0xFFFFFFFF, length), -1)
-        count += np.cumsum(change) > 0
-    return count[:length] >= LEAST_HASHES
+def _innermost(found: pa.StructScalar, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a text's windows; per hash function and place, which of them has the minimum of the ``width`` values from there.
+
+    -1 stands for none. Of nested windows it is the narrowest, as the wider ones have their minima outside.
+    """
+    keys, places = (found.values.field(name).to_numpy() for name in ("key", "place"))
+    start, stop = places >> 32, places & 0xFFFFFFFF
+    owner = np.full((HASHES, int(stop.max()) - width + 1), -1, dtype=np.int64)
+    for i in np.argsort(start - stop).tolist():
+        owner[keys[i] & 3, start[i] : stop[i] - width + 1] = i
+    return keys.view(np.uint64), owner
+
+
+def _crossed(width: int):
+    """The minima of every two hash functions over the same places, as one key."""
+
+    def cross(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.zeros((3, 0), dtype=np.int64)]
+            for doc, found in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                keys, owner = _innermost(found, width)
+                for one, other in combinations(owner, 2):
+                    begin = np.flatnonzero(np.append(True, (np.diff(one) != 0) | (np.diff(other) != 0)))
+                    stop = np.append(begin[1:], len(one)) + width - 1
+                    full = (one[begin] >= 0) & (other[begin] >= 0)
+                    begin, stop = begin[full], stop[full]
+                    both = mix(mix(keys[one[begin]]) + keys[other[begin]]).view(np.int64)
+                    rows.append(np.stack([both, np.full(len(begin), doc), begin << 32 | stop]))
+            yield pa.record_batch([pa.array(c) for c in np.concatenate(rows, axis=1)], ["key", "doc", "place"])
+
+    return cross
+
+
+def _agreeing(width: int):
+    """The places from which all hash functions have a shared minimum, as those of equal passages do."""
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [np.flatnonzero((_innermost(found, width)[1] >= 0).all(axis=0)) for found in batch.column(1)]
+            rows = pa.record_batch([batch.column(0), pa.array(places, pa.list_(pa.int64()))], ["doc", "anchors"])
+            yield rows.filter(pa.array([len(p) > 0 for p in places], pa.bool_()))
+
+    return agree
+
+
+def _inside(places: np.ndarray, length: int) -> np.ndarray:
+    """The places of a text that lie in any of the windows."""
+    change = np.zeros(length + 1, dtype=np.int64)
+    np.add.at(change, np.minimum(places >> 32, length), 1)
+    np.add.at(change, np.minimum(places & 0xFFFFFFFF, length), -1)
+    return np.cumsum(change)[:length] > 0
 
 
 def alike_spans(one: np.ndarray, other: np.ndarray, open_: np.ndarray, width: int, percent: int) -> np.ndarray:
@@ -115,9 +158,9 @@ def _compared(size: int, width: int, percent: int):
             texts, rows = [_shingled(batch.column(k), size) for k in (3, 4)], []
             for row, (one, other) in enumerate(zip(*texts, strict=True)):
                 a, b, found = (batch.column(k)[row].as_py() for k in range(3))
-                keys, places, theirs = (np.array([w[name] for w in found]) for name in ("key", "place", "first_place"))
+                places, theirs = (np.array([w[name] for w in found]) for name in ("place", "first_place"))
                 for doc, own, text, against in ((a, places, one, other), (b, theirs, other, one)):
-                    for start, last in alike_spans(text, against, _overlaid(keys, own, len(text)), width, percent).tolist():
+                    for start, last in alike_spans(text, against, _inside(own, len(text)), width, percent).tolist():
                         rows.append((doc, start, last + size, min(a, b)))
             columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             yield pa.record_batch([pa.array(c) for c in columns], ["doc", "start", "stop", "first_doc"])
@@ -173,21 +216,27 @@ def near_passages(docs: DataFrame, scratch: Scratch, words: int = 50, size: int
     are one passage, which begins and ends with words that both have. A-Z count as a-z. Shorter, empty and null texts and rows
     without a doc_id have none; rows that repeat a doc_id count as one document.
 
-    Of the texts that share a window's minimum, each is compared with the first
-    one, so the work grows with the texts and not with their pairs.
+    Of the texts that share a window's minimum, or the minima of two hash functions,
+    each is compared with the first one, so the work grows with the texts and not
+    with their pairs. Passages that are equal word for word are always found.
     """
     width = words - size + 1
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     rows = docs.mapInArrow(_signed_windows(size, width), "key long, doc long, place long")
-    shared = shared_keys(rows, scratch, "compact-windows").where("doc <> first_doc")
+    single = scratch.save(shared_keys(rows, scratch, "compact-windows"), "shared-windows")
+    by_doc = single.groupBy("doc").agg(F.collect_set(F.struct("key", "place")).alias("windows"))
+    by_doc = scratch.save(by_doc, "windows-by-text")
+    crossed = by_doc.mapInArrow(_crossed(width), "key long, doc long, place long")
+    shared = single.unionAll(shared_keys(crossed, scratch, "crossed-windows")).where("doc <> first_doc")
     pairs = shared.groupBy(F.col("doc").alias("a"), F.col("first_doc").alias("b")).agg(
-        F.collect_set(F.struct("key", "place", "first_place")).alias("windows")
+        F.collect_set(F.struct("place", "first_place")).alias("windows")
     )
-    hashes = F.size(F.array_distinct(F.transform("windows", lambda w: w["key"].bitwiseAND(3))))
-    pairs = scratch.save(pairs.where(hashes >= LEAST_HASHES), "passage-pairs")
+    pairs = scratch.save(pairs, "passage-pairs")
     texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), scratch)
     both = pair_texts(pairs, texts).select("a", "b", "windows", "text_a", "text_b")
-    found = joined_spans(both.mapInArrow(_compared(size, width, percent), "doc long, start long, stop long, first_doc long"))
+    near = both.mapInArrow(_compared(size, width, percent), "doc long, start long, stop long, first_doc long")
+    equal = anchored_passages(docs, by_doc.mapInArrow(_agreeing(width), "doc long, anchors array<long>"), scratch, words, words)
+    found = joined_spans(near.unionAll(equal))
     return found.select(
         F.col("doc").alias("doc_id"), F.col("start").alias("start_word"), (F.col("stop") - F.col("start")).alias("n_words"),
         F.col("first_doc").alias("first_doc_id"),

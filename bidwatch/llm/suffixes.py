@@ -79,6 +79,18 @@ def _extended(words: int, prefix: int):
     return extend
 
 
+def anchored_passages(docs: DataFrame, anchors: DataFrame, scratch: Scratch, words: int, prefix: int) -> DataFrame:
+    """The windows of ``words`` words that several documents have, as ``doc, start, stop, first_doc``.
+
+    Only windows that hold the ``prefix`` words from one of the document's
+    ``anchors`` (``doc`` and an array of places) are looked at.
+    """
+    anchored = docs.join(anchors.withColumnRenamed("doc", "doc_id"), "doc_id").select("doc_id", "text", "anchors")
+    longer = anchored.mapInArrow(_extended(words, prefix), "key long, doc long, place long")
+    passages = shared_keys(longer, scratch, "passages")
+    return passages.select("doc", F.col("place").alias("start"), (F.col("place") + words).alias("stop"), "first_doc")
+
+
 def shared_passages(docs: DataFrame, scratch: Scratch, words: int = 50, prefix: int = 25) -> DataFrame:
     """Find the passages of ``words`` or more words that several documents have.
 
@@ -93,10 +105,7 @@ def shared_passages(docs: DataFrame, scratch: Scratch, words: int = 50, prefix:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     suffixes = docs.mapInArrow(_suffixes(words, prefix), "key long, doc long, place long")
     anchors = shared_keys(suffixes, scratch, "suffixes").groupBy("doc").agg(F.collect_set("place").alias("anchors"))
-    anchored = docs.join(anchors.withColumnRenamed("doc", "doc_id"), "doc_id").select("doc_id", "text", "anchors")
-    longer = anchored.mapInArrow(_extended(words, prefix), "key long, doc long, place long")
-    passages = shared_keys(longer, scratch, "passages")
-    found = joined_spans(passages.select("doc", F.col("place").alias("start"), (F.col("place") + words).alias("stop"), "first_doc"))
+    found = joined_spans(anchored_passages(docs, anchors, scratch, words, prefix))
     return found.select(
         F.col("doc").alias("doc_id"), F.col("start").alias("start_word"), (F.col("stop") - F.col("start")).alias("n_words"),
         F.col("first_doc").alias("first_doc_id"),
