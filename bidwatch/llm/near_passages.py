@@ -177,11 +177,11 @@ def _shingled(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Remove from each text the passages that a smaller doc_id has too.
 
-    ``passages`` is a result of ``near_passages``. All columns and rows stay, but
+    ``passages`` is a result of ``near_passages`` with ``repeats``. All columns and rows stay, but
     ``n_chars``, where there is one, follows the text, and texts that lose all their
     words go.
     """
-    later = passages.where("first_doc_id < doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "n_words")).alias("_cut"))
+    later = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "n_words")).alias("_cut"))
     columns, at = docs.columns, docs.columns.index("text")
     joined = docs.join(later, "doc_id", "left").select(*columns, "_cut")
 
@@ -205,7 +205,9 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else out
 
 
-def near_passages(docs: DataFrame, scratch: Scratch, words: int = 50, size: int = 5, percent: int = 75) -> DataFrame:
+def near_passages(
+    docs: DataFrame, scratch: Scratch, words: int = 50, size: int = 5, percent: int = 75, repeats: bool = False
+) -> DataFrame:
     """Find the passages of ``words`` or more words that other documents have nearly.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored.
@@ -216,6 +218,9 @@ def near_passages(docs: DataFrame, scratch: Scratch, words: int = 50, size: int
     are one passage, which begins and ends with words that both have. A-Z count as a-z. Shorter, empty and null texts and rows
     without a doc_id have none; rows that repeat a doc_id count as one document.
 
+    With ``repeats``, only what a document with a smaller doc_id has too counts. A
+    passage next to it, of which the document itself is the first, isn't joined to it.
+
     Of the texts that share a window's minimum, or the minima of two hash functions,
     each is compared with the first one, so the work grows with the texts and not
     with their pairs. Passages that are equal word for word are always found.
@@ -236,7 +241,8 @@ def near_passages(docs: DataFrame, scratch: Scratch, words: int = 50, size: int
     both = pair_texts(pairs, texts).select("a", "b", "windows", "text_a", "text_b")
     near = both.mapInArrow(_compared(size, width, percent), "doc long, start long, stop long, first_doc long")
     equal = anchored_passages(docs, by_doc.mapInArrow(_agreeing(width), "doc long, anchors array<long>"), scratch, words, words)
-    found = joined_spans(near.unionAll(equal))
+    spans = near.unionAll(equal)
+    found = joined_spans(spans.where("first_doc < doc") if repeats else spans)
     return found.select(
         F.col("doc").alias("doc_id"), F.col("start").alias("start_word"), (F.col("stop") - F.col("start")).alias("n_words"),
         F.col("first_doc").alias("first_doc_id"),

@@ -29,7 +29,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the passages that a document with a smaller doc_id has nearly the same."""
     with Scratch(spark) as scratch:
-        found = scratch.save(near_passages.near_passages(docs, scratch), "near-passages", last=True)
+        found = scratch.save(near_passages.near_passages(docs, scratch, repeats=True), "near-passages", last=True)
     return near_passages.cut_passages(docs, found)
 
 

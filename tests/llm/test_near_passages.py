@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from bidwatch.llm.near_passages import compact_windows, near_passages
+from bidwatch.llm.near_passages import compact_windows, cut_passages, near_passages
 from bidwatch.session import Scratch
 
 
@@ -58,6 +58,20 @@ def test_passages_around_a_common_phrase(spark):
     assert got == {k: k - k % 2 for k in range(100, 180)}
 
 
+def test_cut_leaves_one_copy_of_chained_passages(spark):
+    """Random words: document 2 has a passage of 1 and one of 3, side by side or overlapping."""
+    rng = random.Random(4)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    for overlap in (0, 20):
+        both = fresh(160 - overlap)
+        texts = {1: fresh(60) + both[:80], 2: fresh(70) + both + fresh(60), 3: both[-80:] + fresh(90)}
+        docs = spark.createDataFrame([(k, " ".join(words)) for k, words in texts.items()], "doc_id long, text string")
+        with Scratch(spark) as scratch:
+            left = {r.doc_id: r.text.split() for r in cut_passages(docs, near_passages(docs, scratch, repeats=True)).collect()}
+        assert set().union(*left.values()) == set().union(*texts.values())
+        assert len(left[1]) == 140 and len(left[2]) <= 215 - overlap and len(left[3]) <= 95 + overlap
+
+
 def test_no_rows(spark):
     with Scratch(spark) as scratch:
         assert near_passages(spark.createDataFrame([], "doc_id long, text string"), scratch).count() == 0
