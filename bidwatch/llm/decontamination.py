@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from bidwatch.session import Scratch
 
-WINDOW, STEP = 8, 4
-#: Shorter questions are too short to tell from chance, and are not looked for.
-LEAST_WORDS = WINDOW + STEP - 1
+#: Shorter questions are not looked for.
+WINDOW = 8
 #: So many template words in a row give a question away, whatever its length.
 RUN = 13
 NUMBER, NAME, UNIT = "#", "@", "%"
@@ -24,6 +23,13 @@ UNITS = (
     "|ms|s|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|cents?|dollars?|euros?|percent|degrees?|watts?|volts?"
     "|mph|kmh|metres?|meters?|kilometres?|kilometers?|kilograms?"
 )
+#: Words that begin a sentence without being a name.
+OPENERS = (
+    "A|About|After|All|Also|An|And|Another|Any|Are|As|At|Because|Before|Both|But|By|Calculate|Can|Choose|Compute|Could|Did|Do|Does"
+    "|During|Each|Either|Every|Explain|Find|For|From|Give|Given|Had|Has|Have|He|Her|Here|His|How|However|If|In|Into|Is|It|Its|Let"
+    "|Many|Most|My|Name|No|Not|Now|Of|On|Once|One|Only|Or|Our|Over|She|Should|Since|So|Some|Suppose|That|The|Their|Then|There"
+    "|These|They|This|Those|To|Under|Until|Was|We|Were|What|When|Where|Which|While|Who|Whose|Why|Will|With|Would|You|Your"
+)
 
 
 def plain_words(text: Column) -> Column:
@@ -31,30 +37,40 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
 
 
+def values(plain: Column) -> Column:
+    """The words as they are, without the punctuation around them."""
+    marks = r"[!\"'(),.:;?\[\]{}]+"
+    return F.split(F.regexp_replace(plain, rf"(?<![^ ]){marks}|{marks}(?![^ ])", ""), " ")
+
+
 def template(plain: Column) -> Column:
-    """Placeholders for names (capitals within a sentence), numbers and their
-    units; other words in lower case and without punctuation. As many spaces stay
-    as there were, so words keep their places, though some may be empty.
+    """Placeholders for names, numbers and their units; other words in lower case
+    and without punctuation. As many spaces stay as there were, so words keep their
+    places, though some may be empty. Names are words with a capital, at the start
+    of a sentence only if they aren't among the usual openers. That doesn't depend
+    on the rest of the text, so a question has the same template in any document.
 
     Each pattern begins with the rarest thing it needs, which keeps it fast.
     """
-    named = F.regexp_replace(plain, r"\p{Lu}(?<=[\p{Ll},;] .)[\p{L}'-]*", NAME)
+    opener = "|".join(f"(?<={word[0]}){word[1:]}" for word in OPENERS.split("|"))
+    opening = rf"(?<![^ \"'(].)(?!(?:{opener})(?![\p{{L}}-]))(?=\p{{Ll}})"
+    named = F.regexp_replace(plain, rf"\p{{Lu}}(?:(?<=[\p{{Ll}},;] .)|{opening})[\p{{L}}'-]*", NAME)
     numbered = F.regexp_replace(named, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
     measured = F.regexp_replace(numbered, rf"{NUMBER}( ?)(?:{UNITS})(?![\p{{L}}{NUMBER}])", rf"{NUMBER}$1{UNIT}")
     return F.lower(F.regexp_replace(measured, r"[!-\"&-/:-?\[-`{-~]+", ""))
 
 
-def _hashes(words: str, step: int) -> Column:
-    """Hashes of the windows that begin at every ``step``-th word."""
+def _hashes(words: str, length: int = WINDOW) -> Column:
+    """Hashes of the windows of ``length`` words that begin at every word."""
     return F.expr(
-        f"if(size({words}) < {WINDOW}, array(), transform(sequence(0, size({words}) - {WINDOW}, {step}),"
-        f" i -> xxhash64(slice({words}, i + 1, {WINDOW}))))"
+        f"if(size({words}) < {length}, array(), transform(sequence(0, size({words}) - {length}),"
+        f" i -> xxhash64(slice({words}, i + 1, {length}))))"
     )
 
 
 def _question_windows(items: DataFrame) -> DataFrame:
     """Every window of each question, but those that are mostly placeholders."""
-    rows = items.select("item_id", "template", F.posexplode_outer(_hashes("template", 1)).alias("item_at", "window"))
+    rows = items.select("item_id", "template", F.posexplode_outer(_hashes("template")).alias("item_at", "window"))
     literal = f"size(filter(slice(template, item_at + 1, {WINDOW}), w -> w not in ('{NUMBER}', '{NAME}', '{UNIT}')))"
     return rows.where(f"{literal} >= {WINDOW // 2}").select("window", "item_id", "item_at")
 
@@ -69,20 +85,20 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, pe
     its numbers, names and units have other values. A question counts as found if
     ``percent`` of its words agree in place, or 13 in a row.
 
-    Null or empty texts, rows without an id and questions of fewer than 11 words
+    Null or empty texts, rows without an id and questions of fewer than 8 words
     match nothing; repeated rows count once. The windows of the questions are
     broadcast only if Spark finds the saved table small enough, else both sides
     are shuffled.
     """
     items = benchmark.where("item_id is not null").select("item_id", plain_words(F.col("text")).alias("plain")).distinct()
-    items = items.select("item_id", F.split("plain", " ").alias("item_words"), F.split(template(F.col("plain")), " ").alias("template"))
-    items = scratch.save(items.where(F.size("template") >= LEAST_WORDS), "questions")
+    items = items.select("item_id", values(F.col("plain")).alias("item_words"), F.split(template(F.col("plain")), " ").alias("template"))
+    items = scratch.save(items.where(F.size("template") >= WINDOW), "questions")
     windows = scratch.save(_question_windows(items), "question-windows")
     docs = docs.where("doc_id is not null").select("doc_id", plain_words(F.col("text")).alias("plain"))
     told = docs.select("doc_id", F.split(template(F.col("plain")), " ").alias("words"))
     # The outer form keeps Spark from filtering on the windows first, for which it would make the template anew each time.
-    told = told.select("doc_id", F.posexplode_outer(_hashes("words", STEP)).alias("step", "window"))
-    shift = (F.col("step") * STEP - F.col("item_at")).alias("shift")
+    told = told.select("doc_id", F.posexplode_outer(_hashes("words")).alias("at", "window"))
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
     hits = scratch.save(told.join(windows, "window").select("doc_id", "item_id", shift).distinct(), "window-hits")
 
     pairs = docs.join(hits, "doc_id").join(items, "item_id")
@@ -92,7 +108,7 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, pe
         "shift",
         "item_words",
         "template",
-        F.split("plain", " ").alias("doc_words"),
+        values(F.col("plain")).alias("doc_words"),
         F.split(template(F.col("plain")), " ").alias("doc_template"),
     )
     # Saved, so that the template is made once per text and not within the comparison of each word.
@@ -112,9 +128,10 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, pe
     share = F.expr("100.0D * size(filter(agrees, a -> a)) / size(agrees)")
     in_a_row = F.expr("array_join(transform(agrees, a -> if(a, '1', '0')), '')").rlike(f"1{{{RUN}}}")
     changed = F.expr("size(filter(slots, s -> s.own <> s.theirs))")
-    found = pairs.select("doc_id", "item_id", "shift", share.alias("share"), in_a_row.alias("run"), changed.alias("changed"))
+    enough = (share >= percent) | in_a_row
+    found = pairs.select("doc_id", "item_id", "shift", share.alias("share"), enough.alias("enough"), changed.alias("changed"))
     return (
-        found.where((F.col("share") >= percent) | F.col("run"))
+        found.where("enough")
         .groupBy("doc_id", "item_id")
         .agg(
             F.min(F.greatest("shift", F.lit(0))).cast("long").alias("start_word"),

@@ -51,5 +51,21 @@ def test_inconsistent_values_do_not_count(spark):
     assert (2, 1) not in same or same[2, 1].matched_percent < 100
 
 
+def test_names_that_begin_sentences(spark):
+    """A question made up for the test, with another name at each distance from the start of the document."""
+    tom = "Tom has 5 apples. Tom eats 2 apples. Tom buys 3 more. How many has Tom?"
+    docs = [(k, "so " * k + "it goes. " + tom.replace("Tom", "Anna")) for k in range(4)]
+    got = found(spark, docs, [(1, tom)])
+    assert {k: (r.matched_percent, r.changed_slots) for k, r in got.items()} == {(k, 1): (100, 1) for k in range(4)}
+
+
+def test_changes_close_together(spark):
+    """Random words made up for the test: every ninth is changed, wherever the question begins."""
+    words = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(45)]
+    other = ["x" if k % 9 == 8 else w for k, w in enumerate(words)]
+    docs = [(k, "so " * k + " ".join(other)) for k in range(4)]
+    assert set(found(spark, docs, [(1, " ".join(words))])) == {(k, 1) for k in range(4)}
+
+
 def test_no_rows(spark):
     assert found(spark, [], [(1, TRAIN)]) == {} == found(spark, [(1, TRAIN)], [])
