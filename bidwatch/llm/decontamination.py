@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bidwatch.session import Scratch
 
-#: Shorter questions are not looked for.
+#: Shorter questions are looked up as a whole, and all their words must agree.
 WINDOW = 8
 #: So many template words in a row give a question away, whatever its length.
 RUN = 13
@@ -69,10 +69,12 @@ def _hashes(words: str, length: int = WINDOW) -> Column:
 
 
 def _question_windows(items: DataFrame) -> DataFrame:
-    """Every window of each question, but those that are mostly placeholders."""
+    """Every window of each question, but those that are mostly placeholders; of a short question, all of it."""
     rows = items.select("item_id", "template", F.posexplode_outer(_hashes("template")).alias("item_at", "window"))
     literal = f"size(filter(slice(template, item_at + 1, {WINDOW}), w -> w not in ('{NUMBER}', '{NAME}', '{UNIT}')))"
-    return rows.where(f"{literal} >= {WINDOW // 2}").select("window", "item_id", "item_at")
+    long = rows.where(f"{literal} >= {WINDOW // 2}").select("window", "item_id", "item_at")
+    short = items.where(F.size("template") < WINDOW).select(F.xxhash64("template").alias("window"), "item_id", F.lit(0).alias("item_at"))
+    return long.unionAll(short)
 
 
 def leaked_questions(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, percent: int = 50) -> DataFrame:
@@ -83,21 +85,26 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, pe
     found in it: ``doc_id``, ``item_id``, ``start_word`` (of its first place),
     ``matched_percent`` of the question's words and ``changed_slots``, how many of
     its numbers, names and units have other values. A question counts as found if
-    ``percent`` of its words agree in place, or 13 in a row.
+    ``percent`` of its words agree in place, or 13 in a row. Of a question of fewer
+    than 8 words all must agree, and where most are numbers, names and units, with
+    the same values.
 
-    Null or empty texts, rows without an id and questions of fewer than 8 words
+    Null or empty texts, questions without letters or digits and rows without an id
     match nothing; repeated rows count once. The windows of the questions are
     broadcast only if Spark finds the saved table small enough, else both sides
     are shuffled.
     """
     items = benchmark.where("item_id is not null").select("item_id", plain_words(F.col("text")).alias("plain")).distinct()
     items = items.select("item_id", values(F.col("plain")).alias("item_words"), F.split(template(F.col("plain")), " ").alias("template"))
-    items = scratch.save(items.where(F.size("template") >= WINDOW), "questions")
+    items = scratch.save(items.where("exists(template, word -> word <> '')"), "questions")
     windows = scratch.save(_question_windows(items), "question-windows")
+    short = items.select(F.size("template").alias("n")).where(F.col("n") < WINDOW).distinct().collect()
     docs = docs.where("doc_id is not null").select("doc_id", plain_words(F.col("text")).alias("plain"))
     told = docs.select("doc_id", F.split(template(F.col("plain")), " ").alias("words"))
     # The outer form keeps Spark from filtering on the windows first, for which it would make the template anew each time.
-    told = told.select("doc_id", F.posexplode_outer(_hashes("words")).alias("at", "window"))
+    lengths = F.array(*(_hashes("words", n) for n in [WINDOW, *sorted(row.n for row in short)]))
+    told = told.select("doc_id", F.explode_outer(lengths).alias("hashes"))
+    told = told.select("doc_id", F.posexplode_outer("hashes").alias("at", "window"))
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     hits = scratch.save(told.join(windows, "window").select("doc_id", "item_id", shift).distinct(), "window-hits")
 
@@ -128,7 +135,9 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, pe
     share = F.expr("100.0D * size(filter(agrees, a -> a)) / size(agrees)")
     in_a_row = F.expr("array_join(transform(agrees, a -> if(a, '1', '0')), '')").rlike(f"1{{{RUN}}}")
     changed = F.expr("size(filter(slots, s -> s.own <> s.theirs))")
-    enough = (share >= percent) | in_a_row
+    length, telling = F.size("aligned"), F.expr("2 * size(filter(aligned, a -> not a.slot)) >= size(aligned)")
+    whole = (share == 100) & (telling | (changed == 0))
+    enough = F.when(length < WINDOW, whole).otherwise((share >= percent) | in_a_row)
     found = pairs.select("doc_id", "item_id", "shift", share.alias("share"), enough.alias("enough"), changed.alias("changed"))
     return (
         found.where("enough")

@@ -51,6 +51,19 @@ def test_inconsistent_values_do_not_count(spark):
     assert (2, 1) not in same or same[2, 1].matched_percent < 100
 
 
+def test_short_questions(spark):
+    """Questions and documents made up for the test."""
+    items = [(1, "What is the capital city of Australia?"), (2, "Why is it so?"), (3, "12 + 30"), (4, "?!"), (5, "Who sings the old song on the hill?")]
+    docs = [
+        (1, "They asked: What is the capital city of Australia? Nobody knew."),
+        (2, "What is the capital village of Australia? And why is it so? ?!"),
+        (3, "On the board he wrote: 12 + 30."),
+        (4, "He wrote 13 + 31 on the board."),
+        (5, "One more. Who sings the old song on the hill? Nobody."),
+    ]
+    assert set(found(spark, docs, items)) == {(1, 1), (2, 2), (3, 3), (5, 5)}
+
+
 def test_names_that_begin_sentences(spark):
     """A question made up for the test, with another name at each distance from the start of the document."""
     tom = "Tom has 5 apples. Tom eats 2 apples. Tom buys 3 more. How many has Tom?"
