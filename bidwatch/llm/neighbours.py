@@ -64,6 +64,8 @@ def joined_spans(spans: DataFrame) -> DataFrame:
 
     Each keeps the smallest ``first_doc`` of its parts.
     """
+    # A frequent passage has a span per partner; this leaves as many as the document has words at most.
+    spans = spans.groupBy("doc", "start").agg(F.max("stop").alias("stop"), F.min("first_doc").alias("first_doc"))
     before = Window.partitionBy("doc").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     rows = spans.withColumn("new", F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True)).cast("int"))
     order = Window.partitionBy("doc").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, Window.currentRow)
