@@ -43,11 +43,15 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the mix: how many of their words it takes, repeats counted, and where they first come."""
+    """The documents in the mix: how many of their words it takes, repeats counted, and where they first come.
+
+    Rows that repeat a doc_id each get the words of all of them; so do rows without one.
+    """
     with Scratch(spark) as scratch:
         _, mix = mixing.mix_sources(docs, scratch)
     taken = mix.groupBy("doc_id").agg(F.min("slot").alias("first_slot"), F.sum("words").alias("taken"))
-    return docs.join(taken, "doc_id")
+    taken = taken.withColumnRenamed("doc_id", "_taken_id")
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).drop("_taken_id")
 
 
 STAGES = [

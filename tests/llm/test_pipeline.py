@@ -54,6 +54,12 @@ def test_stages(spark, folder):
     assert left["source mix"] and all(r.taken > 0 for r in left["source mix"].values())
 
 
+def test_mix_keeps_rows_without_an_id(spark, folder):
+    rows = [(None, "some words of a text", None, "s", 20, True, 1), (1, "other words of a text", None, "s", 21, True, 1)]
+    mix = corpus_pipeline.source_mix(spark, spark.createDataFrame(rows, SCHEMA), folder[0])
+    assert {r.doc_id for r in mix.collect()} == {None, 1}
+
+
 def test_no_documents(spark, folder):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
