@@ -73,9 +73,9 @@ def test_names_that_begin_sentences(spark):
 
 
 def test_changes_close_together(spark):
-    """Random words made up for the test: every ninth is changed, wherever the question begins."""
+    """Random words made up for the test: only runs of eight are unchanged, wherever the question begins."""
     words = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(45)]
-    other = ["x" if k % 9 == 8 else w for k, w in enumerate(words)]
+    other = ["x" if k % 12 >= 8 else w for k, w in enumerate(words)]
     docs = [(k, "so " * k + " ".join(other)) for k in range(4)]
     assert set(found(spark, docs, [(1, " ".join(words))])) == {(k, 1) for k in range(4)}
 

@@ -44,18 +44,18 @@ def test_planted_passages(spark):
 
 
 def test_passages_around_a_common_phrase(spark):
-    """Texts made up of random words: a phrase that many have is half of passages that only two have each."""
+    """Texts made up of random words: phrases that many have are half of passages that only two have each."""
     rng = random.Random(3)
     fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
-    phrase = fresh(25)
-    rows = [(k, fresh(40) + phrase + fresh(40)) for k in range(60)]
-    for k in range(100, 180, 2):
-        passage = fresh(13) + phrase + fresh(12)
+    phrases = [fresh(25) for _ in range(10)]
+    rows = [(k, fresh(40) + phrases[k % 10] + fresh(40)) for k in range(60)]
+    for k in range(100, 300, 2):
+        passage = fresh(13) + phrases[k // 2 % 10] + fresh(12)
         rows += [(k, fresh(40) + passage + fresh(40)), (k + 1, fresh(60) + passage + fresh(20))]
     docs = spark.createDataFrame([(k, " ".join(words)) for k, words in rows], "doc_id long, text string")
     with Scratch(spark) as scratch:
         got = {r.doc_id: r.first_doc_id for r in near_passages(docs, scratch).collect()}
-    assert got == {k: k - k % 2 for k in range(100, 180)}
+    assert got == {k: k - k % 2 for k in range(100, 300)}
 
 
 def test_cut_leaves_one_copy_of_chained_passages(spark):
