@@ -11,7 +11,7 @@ Jobs:
 * ``features``       -- labelled and unlabelled feature tables to PATH/train, PATH/test
 * ``class_profile``  -- per-class log histograms of nine activity features
 * ``correlation``    -- Pearson correlation of every feature pair
-* ``bot_scores``     -- tune the four models, write PATH/<model> and PATH/report
+* ``bot_scores``     -- tune the four models, write PATH/<model> and PATH/report as CSV
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def main(argv=None) -> None:
     elif args.job == "correlation":
         snapshots.feature_correlation_job(spark, args.input).write.mode("overwrite").parquet(out)
     elif args.job == "bot_scores":
-        models.write_bot_scores(spark, args.input, out)
+        models.write_bot_scores(models.prepare_job(spark, args.input), out)
 
 
 if __name__ == "__main__":

@@ -1,110 +1,161 @@
 """Model jobs: feature selection, cross-validated tuning and bot scores.
 
-Every job starts from the two feature tables: labelled rows are filled with
-their class mean, unlabelled rows with their table mean, and both are
-projected onto the 30 features with the best chi-square scores on the
-labelled rows. Folds are the unshuffled stratified folds of
-:func:`bidwatch.operators.selection.stratified_folds`, and every AUC is the
-exact tie-aware AUC of :func:`bidwatch.operators.evaluation.grouped_auc`.
+Every job starts from feature tables: labelled rows are filled with their class
+mean, unlabelled rows with their table mean, and both are projected onto the 30
+features with the best chi-square scores on the labelled rows. One search
+(:mod:`bidwatch.operators.tuning`) tunes all four classifiers. Jobs that only
+tune or fit read the labelled table alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bidwatch.operators import boosting, evaluation, forest, knn, logistic, selection
+from bidwatch.operators import classifiers, evaluation, forest, knn, tuning
 from bidwatch.plans import snapshots, tables
-from bidwatch.session import keep
+from bidwatch.session import keep, lasting_path
+from bidwatch.sources.csv_io import csv_scan_named, replace_csv
 
 KEY = "bidder_id"
 LABEL = "outcome"
 FOLDS = 4
-KNN_GRID = list(range(50, 70))
 KNN_FIXED_K = 50
+ADA_FIXED_ROUNDS = 50
+REPORT = "model string, params string, cv_auc double, training_auc double"
+
+
+@dataclass(frozen=True)
+class Tuned:
+    """A classifier with the values to try: ``tried`` by parameter, the last one varying fastest."""
+
+    estimator: Callable[..., Estimator]
+    tried: dict[str, list]
+    #: Parameters as reports name them.
+    names: dict[str, str]
+
+    def search(self, m: ModelInputs) -> tuning.Search:
+        extra = {"keyCol": KEY} if self.estimator is classifiers.NearestNeighbours else {}
+        estimator = self.estimator(features=m.features, labelCol=LABEL, **extra)
+        grid = [dict(zip(map(estimator.getParam, self.tried), values, strict=True)) for values in product(*self.tried.values())]
+        return tuning.grid_search(estimator, grid, m.train, KEY, LABEL, FOLDS)
+
+
+#: Ties go to the earlier candidate.
+MODELS = {
+    "knn": Tuned(classifiers.NearestNeighbours, {"k": list(range(50, 70))}, {"k": "k"}),
+    "logistic_regression": Tuned(classifiers.PenalisedLogistic, {}, {}),
+    "ada_boost": Tuned(classifiers.BoostedStumps, {"rounds": list(range(20, 70, 5))}, {"rounds": "n_estimators"}),
+    "random_forest": Tuned(
+        classifiers.BotForest,
+        {"depth": [4, 5, 6, 7], "perSplit": [3, 4, 5], "trees": list(range(150, 320, 10))},
+        {"trees": "n_estimators", "depth": "max_depth", "perSplit": "max_features"},
+    ),
+}
 
 
 @dataclass
 class ModelInputs:
     train: DataFrame  # bidder_id, outcome, selected features (filled)
-    test: DataFrame  # bidder_id, selected features (filled)
+    test: DataFrame | None  # bidder_id, selected features (filled)
     features: list[str]
-    folds: DataFrame  # bidder_id, outcome, fold
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    return keep(df)
-
-
-def prepare(train_raw: DataFrame, test_raw: DataFrame, k: int = snapshots.K_BEST) -> ModelInputs:
+def prepare(train_raw: DataFrame, test_raw: DataFrame | None = None, k: int = snapshots.K_BEST) -> ModelInputs:
     """Check, fill and select; the results are checkpointed to cut lineage."""
-    snapshots.require_model_ready(train_raw, test_raw)
-    tr, te, chosen = snapshots.select_k_best(train_raw, test_raw, k)
-    tr, te = _keep(tr), _keep(te)
+    test = train_raw.drop(LABEL) if test_raw is None else test_raw
+    snapshots.require_model_ready(train_raw, test)
+    tr, te, chosen = snapshots.select_k_best(train_raw, test, k)
+    tr = keep(tr)
     nulls = tr.select(*[F.sum(F.col(f"`{c}`").isNull().cast("int")).alias(c) for c in chosen]).first()
     still = [c for c in chosen if nulls[c]]
     if still:
         raise ValueError(f"selected features still NULL after filling: {still}")
-    folds = _keep(selection.stratified_folds(tr.select(KEY, LABEL), KEY, LABEL, FOLDS).select(KEY, LABEL, "fold"))
-    return ModelInputs(tr, te, chosen, folds)
+    return ModelInputs(tr, None if test_raw is None else keep(te), chosen)
 
 
 def prepare_job(spark: SparkSession, data_dir: str) -> ModelInputs:
     return prepare(tables.features_train(spark, data_dir), tables.features_test(spark, data_dir))
 
 
-def _with_folds(m: ModelInputs) -> DataFrame:
-    return m.train.join(m.folds.select(KEY, "fold"), on=KEY)
+def labelled_job(spark: SparkSession, data_dir: str) -> ModelInputs:
+    return prepare(tables.features_train(spark, data_dir))
 
 
-def _cv_sides(m: ModelInputs) -> tuple[DataFrame, DataFrame]:
-    """Training side replicated into every run it trains; queries carry their own fold as run."""
-    tf = _with_folds(m)
-    runs = F.filter(F.array(*[F.lit(i) for i in range(FOLDS)]), lambda r: r != F.col("fold"))
-    return tf.withColumn("run", F.explode(runs)), tf.withColumn("run", F.col("fold"))
+def tuned_model(m: ModelInputs, name: str) -> tuple[Model, tuple]:
+    """Tune a model and fit it to all labelled rows; also return its line of the report.
 
+    The line has the model, its parameters, its mean AUC over the folds and its
+    AUC on the rows that it was fitted to.
+    """
+    search = MODELS[name].search(m)
+    candidate, cv_auc = search.best()
+    model = search.refit()
+    scored = model.transform(m.train).withColumn("_all", F.lit(0))
+    training_auc = evaluation.grouped_auc(scored, ["_all"], "prediction", LABEL).first().auc
+    chosen = {param.name: value for param, value in candidate.items()}
+    params = ",".join(f"{shown}={chosen[param]}" for param, shown in MODELS[name].names.items())
+    return model, (name, params, cv_auc, training_auc)
 
-# ------------------------------------------------------------------ kNN
 
+def write_scores(m: ModelInputs, model: Model, name: str, out: str | None = None) -> DataFrame:
+    """Score every unlabelled bidder, write the predictions as CSV and return them as written.
 
-def knn_grid(m: ModelInputs, ks=KNN_GRID) -> DataFrame:
-    """(k, mean_auc, chosen): four-fold AUC of every neighbour count."""
-    train_side, query_side = _cv_sides(m)
-    nn = knn.nearest_neighbours(train_side, query_side, m.features, KEY, max(ks), carry=[LABEL], run="run")
-    scores = knn.neighbour_scores(nn, ks, LABEL, run="run")
-    labelled = scores.join(m.folds.select(F.col(KEY).alias("q_key"), LABEL), on="q_key")
-    auc = evaluation.grouped_auc(labelled, ["k", "run"], "prediction", LABEL)
-    mean = auc.groupBy("k").agg(F.avg("auc").alias("mean_auc"))
-    best = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("k"))
-    return mean.withColumn("chosen", F.row_number().over(best) == 1).select(
-        F.col("k").cast("int"), "mean_auc", "chosen"
-    )
+    Replaces earlier predictions at ``out``; without one they last as long as the session.
+    """
+    spark = m.train.sparkSession
+    out = out or lasting_path(spark, f"{name}-predictions")
+    replace_csv(model.transform(m.test).select(KEY, "prediction"), out)
+    return csv_scan_named(spark, out, StructType.fromDDL("bidder_id string, prediction double"))
 
 
-def chosen_k(grid: DataFrame) -> int:
-    return int(grid.where("chosen").first()["k"])
+def scores_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    m = prepare_job(spark, data_dir)
+    search = MODELS[name].search(m)
+    return write_scores(m, search.refit(), name)
 
 
-def knn_predict(m: ModelInputs, queries: DataFrame, k: int) -> DataFrame:
-    """(bidder_id, prediction): bot share among the k nearest labelled bidders."""
-    nn = knn.nearest_neighbours(m.train, queries, m.features, KEY, k, carry=[LABEL])
-    return knn.neighbour_scores(nn, [k], LABEL).select(F.col("q_key").alias(KEY), "prediction")
+def write_bot_scores(m: ModelInputs, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Tune and refit the four models; return predictions and report.
+
+    Predictions are ``model, bidder_id, prediction`` and go to a CSV folder per
+    model under ``out_dir``; the report is ``model, params, cv_auc, training_auc``.
+    """
+    scores, report = [], []
+    for name in MODELS:
+        model, line = tuned_model(m, name)
+        written = write_scores(m, model, name, out_dir and f"{out_dir.rstrip('/')}/{name}")
+        scores.append(written.select(F.lit(name).alias("model"), KEY, "prediction"))
+        report.append(line)
+    spark = m.train.sparkSession
+    report = spark.createDataFrame(report, REPORT)
+    if out_dir:
+        replace_csv(report, f"{out_dir.rstrip('/')}/report")
+    return forest.union_all(scores), report
+
+
+# ------------------------------------------------------------------ kNN
 
 
 def knn_probabilities_job(spark: SparkSession, data_dir: str, k: int = KNN_FIXED_K) -> DataFrame:
     m = prepare_job(spark, data_dir)
-    return knn_predict(m, m.test, k)
+    model = classifiers.NearestNeighbours(features=m.features, labelCol=LABEL, keyCol=KEY, k=k).fit(m.train)
+    return model.transform(m.test).select(KEY, "prediction")
 
 
 def knn_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return knn_grid(prepare_job(spark, data_dir))
+    table = MODELS["knn"].search(labelled_job(spark, data_dir)).named_table(k="k")
+    return table.withColumn("k", F.col("k").cast("int"))
 
 
 def knn_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = prepare_job(spark, data_dir)
-    return knn_predict(m, m.test, chosen_k(knn_grid(m)))
+    return scores_job(spark, data_dir, "knn")
 
 
 def approx_knn_scores_job(spark: SparkSession, data_dir: str, k: int = KNN_FIXED_K) -> DataFrame:
@@ -118,261 +169,66 @@ def approx_knn_scores_job(spark: SparkSession, data_dir: str, k: int = KNN_FIXED
 # ------------------------------------------------------------- logistic
 
 
-def logistic_coefficients(m: ModelInputs, rows: DataFrame | None = None) -> tuple[list[float], float]:
-    w, b = logistic.fit_logistic_l2(m.train if rows is None else rows, m.features, LABEL, C=1.0)
-    return [float(x) for x in w], b
-
-
 def logistic_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = prepare_job(spark, data_dir)
-    w, b = logistic_coefficients(m)
-    rows = list(zip(m.features, w)) + [("intercept", b)]
-    return spark.createDataFrame(rows, "feature string, coefficient double")
-
-
-def logistic_cv(m: ModelInputs) -> DataFrame:
-    """(fold, auc) of the logistic model fitted outside each fold; the four
-    fits share their passes over the data."""
-    train_side, query_side = _cv_sides(m)
-    fits = logistic.fit_logistic_l2_runs(train_side, m.features, LABEL, "run", C=1.0)
-    parts = []
-    for f in range(FOLDS):
-        w, b = fits[f]
-        parts.append(
-            query_side.where(F.col("run") == f).select(
-                F.lit(f).alias("fold"), LABEL, logistic.logistic_score(m.features, w, b).alias("prediction")
-            )
-        )
-    return evaluation.grouped_auc(forest.union_all(parts), ["fold"], "prediction", LABEL).select(
-        F.col("fold").cast("int"), "auc"
-    )
+    m = labelled_job(spark, data_dir)
+    model = classifiers.PenalisedLogistic(features=m.features, labelCol=LABEL).fit(m.train)
+    weights = [*model.getOrDefault(model.coefficients), model.getOrDefault(model.intercept)]
+    return spark.createDataFrame(list(zip([*m.features, "intercept"], weights, strict=True)), "feature string, coefficient double")
 
 
 def logistic_cv_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logistic_cv(prepare_job(spark, data_dir))
-
-
-def logistic_predict(m: ModelInputs, queries: DataFrame, w, b) -> DataFrame:
-    return queries.select(KEY, logistic.logistic_score(m.features, w, b).alias("prediction"))
+    """(fold, auc) of the logistic model fitted outside each fold."""
+    return MODELS["logistic_regression"].search(labelled_job(spark, data_dir)).fold_aucs.select("fold", "auc")
 
 
 def logistic_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = prepare_job(spark, data_dir)
-    w, b = logistic_coefficients(m)
-    return logistic_predict(m, m.test, w, b)
+    return scores_job(spark, data_dir, "logistic_regression")
 
 
 # ------------------------------------------------------------- boosting
 
-ADA_GRID = list(range(20, 70, 5))
-ADA_FIXED_ROUNDS = 50
-FULL_RUN = FOLDS  # run id of the refit on every labelled row
-
-
-def _auc_table(scored: DataFrame, group: list[str]) -> DataFrame:
-    return evaluation.grouped_auc(scored, group, "prediction", LABEL)
-
-
-def adaboost_search(m: ModelInputs, grid=ADA_GRID):
-    """Fit the four fold models and the refit together for max(grid) rounds.
-
-    Held-out fold rows, unlabelled rows and the refit's own rows are scored
-    along the way (weight 0), so each candidate round count costs no extra
-    pass. Returns (grid table (rounds, mean_auc, chosen), fitted model with
-    margin snapshots per round count).
-    """
-    train_side, query_side = _cv_sides(m)
-    feats = [f"`{c}`" for c in m.features]
-    cols = ["run", KEY, LABEL, "_fit", *feats]
-    parts = [
-        train_side.withColumn("_fit", F.lit(True)).select(*cols),
-        query_side.withColumn("_fit", F.lit(False)).select(*cols),
-        m.train.withColumn("run", F.lit(FULL_RUN)).withColumn("_fit", F.lit(True)).select(*cols),
-        m.test.withColumn("run", F.lit(FULL_RUN + 1)).withColumn(LABEL, F.lit(None).cast("double"))
-        .withColumn("_fit", F.lit(False)).select(*cols),
-    ]
-    data = forest.union_all(parts).withColumn("run", F.when(F.col("run") == FULL_RUN + 1, F.lit(FULL_RUN)).otherwise(F.col("run")))
-    fitted = boosting.fit_boosted_stumps(
-        data, m.features, LABEL, max(grid), "run", train_flag="_fit", key=KEY, snapshot_rounds=grid
-    )
-    held = [
-        snap.where((F.col("_run") < FULL_RUN) & ~F.col("_fit")).select(
-            F.col("_run").alias("run"), F.col("_label").alias(LABEL), F.lit(t).alias("rounds"),
-            (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_F")))).alias("prediction"),
-        )
-        for t, snap in fitted.snapshots.items()
-    ]
-    auc = _auc_table(forest.union_all(held), ["rounds", "run"])
-    mean = auc.groupBy("rounds").agg(F.avg("auc").alias("mean_auc"))
-    best = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("rounds"))
-    table = mean.withColumn("chosen", F.row_number().over(best) == 1).select(
-        F.col("rounds").cast("int"), "mean_auc", "chosen"
-    )
-    return table, fitted
-
-
-def adaboost_snapshot(fitted, rounds: int, labelled: bool) -> DataFrame:
-    """(bidder_id, prediction) of the refit after ``rounds`` rounds, for the
-    labelled rows (``labelled``) or the unlabelled ones."""
-    snap = fitted.snapshots[rounds].where(F.col("_run") == FULL_RUN)
-    snap = snap.where(F.col("_fit") if labelled else ~F.col("_fit"))
-    return snap.select(F.col("_key").alias(KEY), (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_F")))).alias("prediction"))
-
 
 def adaboost_fit_job(spark: SparkSession, data_dir: str, rounds: int = ADA_FIXED_ROUNDS) -> DataFrame:
     """The stumps of a fixed-length fit on every labelled row:
     (round, feature, threshold, left, right); a row goes left when its
     value is at most the threshold."""
-    m = prepare_job(spark, data_dir)
-    data = m.train.withColumn("run", F.lit(FULL_RUN))
-    fitted = boosting.fit_boosted_stumps(data, m.features, LABEL, rounds, "run", key=KEY)
-    rows = [
-        (i + 1, m.features[s.feature], s.threshold, s.left, s.right)
-        for i, s in enumerate(fitted.stumps.get(FULL_RUN, []))
-    ]
+    m = labelled_job(spark, data_dir)
+    model = classifiers.BoostedStumps(features=m.features, labelCol=LABEL, rounds=rounds).fit(m.train)
+    rows = [(i + 1, m.features[s.feature], s.threshold, s.left, s.right) for i, s in enumerate(model.fitted())]
     return spark.createDataFrame(rows, "round int, feature string, threshold double, left double, right double")
 
 
 def adaboost_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adaboost_search(prepare_job(spark, data_dir))[0]
-
-
-def adaboost_predict(m: ModelInputs, fitted, rounds: int, queries: DataFrame) -> DataFrame:
-    """Score any rows with the refit's first ``rounds`` stumps."""
-    return queries.select(KEY, fitted.probability(FULL_RUN, rounds).alias("prediction"))
+    table = MODELS["ada_boost"].search(labelled_job(spark, data_dir)).named_table(rounds="rounds")
+    return table.withColumn("rounds", F.col("rounds").cast("int"))
 
 
 def adaboost_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = prepare_job(spark, data_dir)
-    table, fitted = adaboost_search(m)
-    rounds = int(table.where("chosen").first()["rounds"])
-    return adaboost_snapshot(fitted, rounds, labelled=False)
+    return scores_job(spark, data_dir, "ada_boost")
 
 
 # --------------------------------------------------------------- forest
 
-FOREST_TREES = list(range(150, 320, 10))
-FOREST_DEPTHS = [4, 5, 6, 7]
-FOREST_SPLITS = [3, 4, 5]
-FOREST_SEED = 20240101
-
-
-def _x_array(m: ModelInputs) -> F.Column:
-    return F.array(*[F.col(f"`{c}`").cast("double") for c in m.features])
-
-
-def forest_search(m: ModelInputs, trees=FOREST_TREES, depths=FOREST_DEPTHS, splits=FOREST_SPLITS) -> DataFrame:
-    """(trees, depth, per_split, mean_auc, chosen) over the whole grid."""
-    tf = _with_folds(m)
-    node_sets = []
-    for s in splits:
-        for r in range(FOLDS):
-            nodes = forest.fit_forest_nodes(
-                tf.where(F.col("fold") != r), m.features, LABEL, max(trees), max(depths), s, FOREST_SEED + 31 * s + r
-            )
-            node_sets.append(nodes.withColumn("run", F.lit(r)).withColumn("per_split", F.lit(s)))
-    nodes = keep(forest.union_all(node_sets))
-    rows = tf.select(KEY, F.col("fold").alias("run"), _x_array(m).alias("_x")).withColumn(
-        "per_split", F.explode(F.array(*[F.lit(s) for s in splits]))
-    )
-    reached = forest.descend(rows, nodes, [KEY, "run", "per_split"], depths)
-    probs = forest.prefix_probabilities(reached, [KEY, "run", "per_split"], depths, trees)
-    labelled = probs.join(m.train.select(KEY, LABEL), on=KEY)
-    auc = _auc_table(labelled, ["trees", "depth", "per_split", "run"])
-    mean = auc.groupBy("trees", "depth", "per_split").agg(F.avg("auc").alias("mean_auc"))
-    best = Window.orderBy(F.col("mean_auc").desc_nulls_last(), "depth", "per_split", "trees")
-    return mean.withColumn("chosen", F.row_number().over(best) == 1).select(
-        F.col("trees").cast("int"), F.col("depth").cast("int"), F.col("per_split").cast("int"), "mean_auc", "chosen"
-    )
-
-
-def forest_refit(m: ModelInputs, trees: int, depth: int, per_split: int):
-    from pyspark.ml.feature import VectorAssembler
-
-    assembler = VectorAssembler(inputCols=[f"`{c}`" for c in m.features], outputCol="_features")
-    return assembler, forest.fit_forest(assembler.transform(m.train), LABEL, trees, depth, per_split, FOREST_SEED)
-
-
-def forest_predict(assembler, model, queries: DataFrame) -> DataFrame:
-    out = model.transform(assembler.transform(queries))
-    return out.select(KEY, "prediction")
-
 
 def forest_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forest_search(prepare_job(spark, data_dir))
+    """(trees, depth, per_split, mean_auc, chosen) over the whole grid."""
+    search = MODELS["random_forest"].search(labelled_job(spark, data_dir))
+    table = search.named_table(trees="trees", depth="depth", perSplit="per_split")
+    return table.withColumns({c: F.col(c).cast("int") for c in ("trees", "depth", "per_split")})
 
 
 def forest_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = prepare_job(spark, data_dir)
-    best = forest_search(m).where("chosen").first()
-    assembler, model = forest_refit(m, best["trees"], best["depth"], best["per_split"])
-    return forest_predict(assembler, model, m.test)
+    return scores_job(spark, data_dir, "random_forest")
 
 
 # --------------------------------------------------------------- all four
 
 
-def score_all(m: ModelInputs) -> tuple[DataFrame, DataFrame]:
-    """Tune and refit the four models once; return (predictions, report).
-
-    predictions: (model, bidder_id, prediction) for every unlabelled bidder;
-    report: (model, params, cv_auc, training_auc).
-    """
-    spark = m.train.sparkSession
-    preds, report = [], []
-
-    def training_auc(scored: DataFrame) -> float:
-        labelled = scored.join(m.train.select(KEY, LABEL), on=KEY).withColumn("_g", F.lit(0))
-        return _auc_table(labelled, ["_g"]).first()["auc"]
-
-    grid = keep(knn_grid(m))
-    k = chosen_k(grid)
-    cv = grid.where("chosen").first()["mean_auc"]
-    preds.append(knn_predict(m, m.test, k).withColumn("model", F.lit("knn")))
-    report.append(("knn", f"k={k}", cv, training_auc(knn_predict(m, m.train, k))))
-
-    cv = logistic_cv(m).agg(F.avg("auc")).first()[0]
-    w, b = logistic_coefficients(m)
-    preds.append(logistic_predict(m, m.test, w, b).withColumn("model", F.lit("logistic_regression")))
-    report.append(("logistic_regression", "", cv, training_auc(logistic_predict(m, m.train, w, b))))
-
-    table, fitted = adaboost_search(m)
-    best = table.where("chosen").first()
-    preds.append(adaboost_snapshot(fitted, best["rounds"], labelled=False).withColumn("model", F.lit("ada_boost")))
-    report.append(("ada_boost", f"n_estimators={best['rounds']}", best["mean_auc"],
-                   training_auc(adaboost_snapshot(fitted, best["rounds"], labelled=True))))
-
-    best = forest_search(m).where("chosen").first()
-    assembler, model = forest_refit(m, best["trees"], best["depth"], best["per_split"])
-    preds.append(forest_predict(assembler, model, m.test).withColumn("model", F.lit("random_forest")))
-    report.append((
-        "random_forest",
-        f"n_estimators={best['trees']},max_depth={best['depth']},max_features={best['per_split']}",
-        best["mean_auc"],
-        training_auc(forest_predict(assembler, model, m.train)),
-    ))
-    predictions = forest.union_all([p.select("model", KEY, "prediction") for p in preds])
-    report_df = spark.createDataFrame(report, "model string, params string, cv_auc double, training_auc double")
-    return predictions, report_df
-
-
 def bot_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_all(prepare_job(spark, data_dir))[0]
+    return write_bot_scores(prepare_job(spark, data_dir))[0]
 
 
 def training_auc_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_all(prepare_job(spark, data_dir))[1]
-
-
-def write_bot_scores(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Standalone scoring job: one prediction set per model under
-    ``out_dir/<model>``, and the parameter/AUC report under
-    ``out_dir/report``; earlier output is replaced."""
-    predictions, report = score_all(prepare_job(spark, data_dir))
-    predictions = keep(predictions)
-    for name in ("knn", "logistic_regression", "ada_boost", "random_forest"):
-        predictions.where(F.col("model") == name).select(KEY, "prediction").write.mode("overwrite").parquet(
-            f"{out_dir.rstrip('/')}/{name}"
-        )
-    report.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/report")
-    return report
+    """Each tuned model's parameters, cross-validated AUC and AUC on its own rows."""
+    m = labelled_job(spark, data_dir)
+    return spark.createDataFrame([tuned_model(m, name)[1] for name in MODELS], REPORT)

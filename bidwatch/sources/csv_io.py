@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bidwatch.session import Scratch
+
 DIALECT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -27,3 +29,9 @@ def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a directory of CSV parts with a header, replacing earlier output."""
     df.write.mode("overwrite").csv(path, quoteAll=True, emptyValue="", **DIALECT)
+
+
+def replace_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV once it is complete: a job that fails leaves the earlier output as it was."""
+    with Scratch(df.sparkSession) as scratch:
+        write_csv(scratch.save(df, "complete"), path)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
-from bidwatch.operators import evaluation, forest
+from bidwatch.operators import classifiers, forest
 from bidwatch.plans import models, snapshots
+from bidwatch.sources.csv_io import replace_csv
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,8 @@ def test_node_table_descent_reproduces_mllib(spark, inputs, monkeypatch):
     monkeypatch.setattr(RandomForestRegressionModel, "write", remember)
     nodes = forest.fit_forest_nodes(inputs.train, inputs.features, "outcome", 12, 4, 3, seed=7)
     model = saved["model"]
-    rows = inputs.test.select("bidder_id", models._x_array(inputs).alias("_x"))
+    x = F.array(*[F.col(f"`{c}`").cast("double") for c in inputs.features])
+    rows = inputs.test.select("bidder_id", x.alias("_x"))
     reached = forest.descend(rows, nodes, ["bidder_id"], [4])
     ours = {r.bidder_id: r.prediction for r in forest.prefix_probabilities(reached, ["bidder_id"], [4], [12]).collect()}
     from pyspark.ml.feature import VectorAssembler
@@ -43,35 +45,47 @@ def test_node_table_descent_reproduces_mllib(spark, inputs, monkeypatch):
         assert ours[k] == pytest.approx(theirs[k], abs=1e-12)
 
 
-def _train_auc(inputs, scored):
-    labelled = scored.join(inputs.train.select("bidder_id", "outcome"), "bidder_id").withColumn("_g", F.lit(0))
-    return evaluation.grouped_auc(labelled, ["_g"], "prediction", "outcome").first().auc
-
-
 def _best_single_feature_auc(spark, sf001, features):
     aucs = snapshots.feature_auc(snapshots.tables.features_train(spark, sf001)).where(F.col("feature").isin(features))
     return max(r.auc for r in aucs.collect() if r.auc is not None)
 
 
-def test_boosting_laws(spark, sf001, inputs):
-    table, fitted = models.adaboost_search(inputs)
-    assert table.count() == len(models.ADA_GRID) and table.where("chosen").count() == 1
-    rounds = table.where("chosen").first().rounds
-    test = models.adaboost_predict(inputs, fitted, rounds, inputs.test).collect()
-    assert len(test) == inputs.test.count()
-    assert all(0.0 <= r.prediction <= 1.0 for r in test)
-    train_auc = _train_auc(inputs, models.adaboost_predict(inputs, fitted, rounds, inputs.train))
-    assert train_auc >= _best_single_feature_auc(spark, sf001, inputs.features)
+def test_boosting_laws(spark, sf001, inputs, tmp_path):
+    search = models.MODELS["ada_boost"].search(inputs)
+    assert search.table.count() == 10 and search.table.where("chosen").count() == 1
+    model, (name, params, cv_auc, training_auc) = models.tuned_model(inputs, "ada_boost")
+    assert name == "ada_boost" and params == f"n_estimators={len(model.fitted())}" and 0.5 < cv_auc <= 1
+    assert training_auc >= _best_single_feature_auc(spark, sf001, inputs.features)
+    test = models.write_scores(inputs, model, "ada_boost", str(tmp_path / "out")).collect()
+    assert len(test) == inputs.test.count() and all(0.0 <= r.prediction <= 1.0 for r in test)
 
 
 def test_logistic_scores_in_unit_interval(inputs):
-    w, b = models.logistic_coefficients(inputs)
-    preds = [r.prediction for r in models.logistic_predict(inputs, inputs.test, w, b).collect()]
+    model = classifiers.PenalisedLogistic(features=inputs.features, labelCol="outcome").fit(inputs.train)
+    preds = [r.prediction for r in model.transform(inputs.test).collect()]
     assert len(preds) == inputs.test.count() and all(0.0 <= p <= 1.0 for p in preds)
-    assert np.isfinite(w).all()
+    assert np.isfinite(model.getOrDefault(model.coefficients)).all()
 
 
 def test_knn_scores_are_multiples_of_one_over_k(inputs):
-    preds = [r.prediction for r in models.knn_predict(inputs, inputs.test, 57).collect()]
+    model = classifiers.NearestNeighbours(features=inputs.features, labelCol="outcome", keyCol="bidder_id", k=57).fit(inputs.train)
+    preds = [r.prediction for r in model.transform(inputs.test).collect()]
     assert len(preds) == inputs.test.count()
     assert all(abs(p * 57 - round(p * 57)) < 1e-9 for p in preds)
+
+
+def test_small_forest_search(inputs):
+    small = models.Tuned(classifiers.BotForest, {"depth": [2, 3], "perSplit": [3], "trees": [5, 9]}, {})
+    search = small.search(inputs)
+    assert search.table.count() == 4 and all(0.5 < r.mean_auc <= 1 for r in search.table.collect())
+    assert search.refit().transform(inputs.test).where("prediction between 0 and 1").count() == inputs.test.count()
+
+
+def test_failed_job_keeps_earlier_predictions(spark, tmp_path):
+    out = str(tmp_path / "scores")
+    replace_csv(spark.range(3), out)
+    with pytest.raises(Exception, match="made up"):
+        replace_csv(spark.range(3).select(F.raise_error(F.lit("made up")).cast("long").alias("id")), out)
+    assert spark.read.csv(out, header=True).count() == 3
+    replace_csv(spark.range(2), out)
+    assert spark.read.csv(out, header=True).count() == 2
