@@ -21,8 +21,8 @@ def log_histogram(
     is 0 every row lands in bin 0 and all edges are 0. Every group with a
     kept row gets all ``bins`` rows; empty bins have n = 0.
 
-    The per-group maxima form a table of one row per group, which is joined
-    back; the bin grid is generated per group with ``sequence``.
+    The per-group maxima form a table of one row per group, which is broadcast,
+    so groups must be few (classes and features); the bin grid is generated per group with ``sequence``.
     """
     group = list(group)
     v = F.log(F.col(quoted(value)).cast("double"))
@@ -37,7 +37,7 @@ def log_histogram(
         F.least(F.floor(F.col("_v") / F.col("_top") * bins), F.lit(bins - 1))
     ).cast("int")
     counts = (
-        kept.join(tops, on=keys)
+        kept.join(F.broadcast(tops), on=keys)
         .select(*keys, bin_of.alias("bin"))
         .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).alias("n"))

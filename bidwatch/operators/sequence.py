@@ -18,6 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidwatch.functions.columns import quoted
+
+SPREAD = 4096
+
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -48,7 +52,10 @@ def gap_to_previous(
     with_bucket = df.withColumn(
         bucket, F.when(valid, F.expr(f"`{time}` div {int(bucket_width)}"))
     )
-    in_bucket = Window.partitionBy(*group, bucket).orderBy(*_order_cols(order))
+    # Rows without a gap are spread out, or all of them would meet in one task.
+    spread = F.when(valid, 0).otherwise(F.pmod(F.xxhash64(*[quoted(c) for c in df.columns]), F.lit(SPREAD)).cast("int"))
+    with_bucket = with_bucket.withColumn("_gap_spread", spread)
+    in_bucket = Window.partitionBy(*group, bucket, "_gap_spread").orderBy(*_order_cols(order))
     with_prev = with_bucket.withColumn("_gap_prev", F.lag(F.col(time)).over(in_bucket))
 
     bucket_last = (
@@ -58,10 +65,10 @@ def gap_to_previous(
     )
     across = Window.partitionBy(*group).orderBy(bucket)
     carry = bucket_last.select(
-        *group, bucket, F.lag("_gap_last").over(across).alias("_gap_carry")
+        *group, bucket, F.lag("_gap_last").over(across).alias("_gap_carry"), F.lit(0).alias("_gap_spread")
     )
-    joined = with_prev.join(carry, on=group + [bucket], how="left")
+    joined = with_prev.join(carry, on=group + [bucket, "_gap_spread"], how="left")
     prev = F.coalesce(F.col("_gap_prev"), F.col("_gap_carry"))
     return joined.withColumn(out, F.when(valid, F.col(time) - prev)).drop(
-        bucket, "_gap_prev", "_gap_carry"
+        bucket, "_gap_prev", "_gap_carry", "_gap_spread"
     )

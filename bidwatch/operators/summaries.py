@@ -3,9 +3,10 @@
 Means and deviations are algebraic and combine map-side. The exact median is
 the hard part: Spark's ``median`` keeps a group's distinct values in one
 buffer, which breaks on a group holding a large share of the data. Here a
-mergeable quantile sketch brackets the middle ranks, only the values inside
-the bracket (plus a count of those below it) are kept, and their ranks are
-resolved exactly over a small window. Large values (nanosecond times) are
+mergeable quantile sketch brackets the middle ranks, equal values become one row
+with their count, only those inside the bracket (plus a count of those below it) are
+kept, and their ranks are resolved exactly. The bracket of a large group is cut
+into pieces of a fixed expected size, so no task holds a growing part of it. Large values (nanosecond times) are
 shifted by a global constant before the double arithmetic so that the
 deviations are computed from exact differences.
 """
@@ -14,13 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidwatch.operators.ranking import running_totals
+
 # Relative rank error of the bracketing sketch; the bracket spans +-10x it.
 DEFAULT_ACCURACY = 10000
 # Join partitions each group's rows are spread over when meeting its bracket.
 DEFAULT_SALT = 16
+# Rows that a piece of a bracket is expected to have.
+PIECE_ROWS = 100_000
 
 
 def grouped_median(
@@ -57,18 +62,20 @@ def grouped_median(
         (hi.cast("double") + F.abs(hi.cast("double")) * 1e-14).alias("_med_hi"),
         F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_med_s"),
     )
-    salted = base.withColumn("_med_s", F.pmod(F.xxhash64(F.col(v)), F.lit(salt)).cast("int"))
+    counted = base.groupBy(*keys, v).agg(F.count(F.lit(1)).alias("_med_one"))
+    salted = counted.withColumn("_med_s", F.pmod(F.xxhash64(F.col(v)), F.lit(salt)).cast("int"))
+    pieces = F.ceil(F.col("_med_n") * (2 * delta / PIECE_ROWS))
+    share = F.try_divide(F.col(v) - F.col("_med_lo"), F.col("_med_hi") - F.col("_med_lo"))
+    piece = F.when(F.col(v) < F.col("_med_lo"), 0).otherwise(F.coalesce(F.floor(share * pieces), F.lit(0)))
     inside = (
         salted.join(bracket, on=keys + ["_med_s"], how="inner")
         .where(F.col(v) <= F.col("_med_hi"))
-        .select(*keys, "_med_n", F.when(F.col(v) >= F.col("_med_lo"), F.col(v)).alias("_med_in"))
-        .groupBy(*keys, "_med_n", "_med_in")
-        .agg(F.count(F.lit(1)).alias("_med_c"))
-    )
-    running = Window.partitionBy(*keys).orderBy(F.col("_med_in").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        .select(*keys, "_med_n", F.when(F.col(v) >= F.col("_med_lo"), F.col(v)).alias("_med_in"), piece.alias("_med_p"), "_med_one")
+        .groupBy(*keys, "_med_n", "_med_p", "_med_in")
+        .agg(F.sum("_med_one").alias("_med_c"))
     )
-    ranked = inside.withColumn("_med_cum", F.sum("_med_c").over(running))
+    ranked = running_totals(inside, keys, [F.col("_med_in").asc_nulls_first()], ["_med_c"], F.col("_med_p"), "_cum")
+    ranked = ranked.withColumnRenamed("_cum_med_c", "_med_cum")
     k1 = F.floor((F.col("_med_n") + 1) / 2)
     k2 = F.floor(F.col("_med_n") / 2) + 1
     start = F.col("_med_cum") - F.col("_med_c")

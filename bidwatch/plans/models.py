@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidwatch.operators import classifiers, evaluation, forest, knn, tuning
-from bidwatch.plans import snapshots, tables
+from bidwatch.operators import activity, classifiers, evaluation, forest, knn, tuning
+from bidwatch.plans import features, snapshots, tables
 from bidwatch.session import keep, lasting_path
 from bidwatch.sources.csv_io import csv_scan_named, replace_csv
+from bidwatch.sources.feature_tables import read_feature_table
 
 KEY = "bidder_id"
 LABEL = "outcome"
@@ -232,3 +233,27 @@ def training_auc_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tuned model's parameters, cross-validated AUC and AUC on its own rows."""
     m = labelled_job(spark, data_dir)
     return spark.createDataFrame([tuned_model(m, name)[1] for name in MODELS], REPORT)
+
+
+def write_season_scores(
+    log: DataFrame, train_roster: DataFrame, test_roster: DataFrame, out_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """From this season's log and rosters to a score for every unlabelled bidder.
+
+    Writes both feature tables as CSV, then predictions and report as
+    ``write_bot_scores`` does; all replace earlier output under ``out_dir``.
+    """
+    spark = log.sparkSession
+    folder = out_dir.rstrip("/") if out_dir else lasting_path(spark, "season")
+    values = activity.category_values(log, "merchandise")
+    loaded = []
+    for name, roster in (("train", train_roster), ("test", test_roster)):
+        path = f"{folder}/features-{name}"
+        replace_csv(features.bidder_features(log, roster, name == "train", values), path)
+        loaded.append(read_feature_table(spark, path, "csv"))
+    return write_bot_scores(prepare(*loaded), folder)
+
+
+def season_bot_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rosters = tables.train_roster(spark, data_dir), tables.test_roster(spark, data_dir)
+    return write_season_scores(tables.bid_log(spark, data_dir), *rosters)[0]

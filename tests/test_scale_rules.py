@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import random
+import statistics
+
+from pyspark.sql import functions as F
+
+from bidwatch.operators import summaries
 from bidwatch.operators.activity import category_flags_long, flag_feature_names
 from bidwatch.operators.knn import nearest_neighbours
 from bidwatch.operators.selection import stratified_folds
+from bidwatch.operators.sequence import gap_to_previous
 
 
 def test_flags_for_many_categories(spark):
@@ -29,3 +36,20 @@ def test_equal_distances_go_to_the_smaller_key(spark):
     train = spark.createDataFrame([(1, -2.0), (2, 4.0), (3, 5.0)], "key long, x double")
     query = spark.createDataFrame([(9, 1.0)], "key long, x double")
     assert nearest_neighbours(train, query, ["x"], "key", 1).first().n_key == 1
+
+
+def test_bids_without_an_auction_are_spread_out(spark):
+    log = spark.range(5000).selectExpr("id", "if(id % 2 = 0, null, id % 3) as auction", "id as time")
+    gaps = gap_to_previous(log, ["auction"], "time", ["time", "id"], 10**6, "gap")
+    tasks = gaps.where("auction is null").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 1500
+    assert gaps.where("auction is null and gap is null").count() == 2500
+
+
+def test_median_of_a_large_group_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "PIECE_ROWS", 3)
+    rng = random.Random(5)
+    rows = [(k, rng.choice([7, rng.randrange(1000)])) for k in "aab" for _ in range(2000)] + [("c", 4)] * 99
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r.k: r.median for r in summaries.grouped_median(df, ["k"], "v", accuracy=50).collect()}
+    assert got == {k: statistics.median(v for key, v in rows if key == k) for k in "abc"}
