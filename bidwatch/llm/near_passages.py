@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwatch.llm.near_dups import pair_texts, texts_of
+from bidwatch.llm.near_dups import texts_of
 from bidwatch.llm.neighbours import joined_spans, shared_keys
 from bidwatch.llm.suffixes import anchored_passages, minimisers
 from bidwatch.llm.words import blocks, mix, shingles, windows
@@ -152,15 +152,40 @@ def alike_spans(one: np.ndarray, other: np.ndarray, open_: np.ndarray, width: in
     return np.column_stack([shared[np.searchsorted(shared, start)], shared[np.searchsorted(shared, stop) - 1]])
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Half of each hash, enough to tell the shingles of two texts apart."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _cut_out(size: int):
+    """Of each pair's text, only the shingles inside its windows go on."""
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, lengths = [], []
+            for found, text in zip(batch.column(2), _shingled(batch.column(3), size), strict=True):
+                places = found.values.field("place").to_numpy()
+                parts.append(_short(text[_inside(places, len(text))]).tobytes())
+                lengths.append(len(text))
+            yield pa.record_batch([*batch.columns[:3], pa.array(parts, pa.binary()), pa.array(lengths, pa.int64())], ["a", "b", "windows", "part", "length"])
+
+    return cut_out
+
+
 def _compared(size: int, width: int, percent: int):
+    """Compare the part of one text with the other text, both ways."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, rows = [_shingled(batch.column(k), size) for k in (3, 4)], []
-            for row, (one, other) in enumerate(zip(*texts, strict=True)):
-                a, b, found = (batch.column(k)[row].as_py() for k in range(3))
-                places, theirs = (np.array([w[name] for w in found]) for name in ("place", "first_place"))
-                for doc, own, text, against in ((a, places, one, other), (b, theirs, other, one)):
-                    for start, last in alike_spans(text, against, _inside(own, len(text)), width, percent).tolist():
+            rows = []
+            for row, other in enumerate(_shingled(batch.column(5), size)):
+                a, b, length = (batch.column(k)[row].as_py() for k in (0, 1, 4))
+                places, theirs = (batch.column(2)[row].values.field(name).to_numpy() for name in ("place", "first_place"))
+                part, other = np.frombuffer(batch.column(3)[row].as_py(), np.uint32), _short(other)
+                open_, one = _inside(places, length), np.zeros(length, dtype=np.uint32)
+                one[open_] = part
+                for doc, text, against, inside in ((a, one, other, open_), (b, other, part, _inside(theirs, len(other)))):
+                    for start, last in alike_spans(text, against, inside, width, percent).tolist():
                         rows.append((doc, start, last + size, min(a, b)))
             columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             yield pa.record_batch([pa.array(c) for c in columns], ["doc", "start", "stop", "first_doc"])
@@ -228,17 +253,22 @@ def near_passages(
     width = words - size + 1
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     rows = docs.mapInArrow(_signed_windows(size, width), "key long, doc long, place long")
-    single = scratch.save(shared_keys(rows, scratch, "compact-windows"), "shared-windows")
+    with Scratch(docs.sparkSession) as brief:
+        single = scratch.save(shared_keys(rows, brief, "compact-windows"), "shared-windows")
     by_doc = single.groupBy("doc").agg(F.collect_set(F.struct("key", "place")).alias("windows"))
     by_doc = scratch.save(by_doc, "windows-by-text")
     crossed = by_doc.mapInArrow(_crossed(width), "key long, doc long, place long")
-    shared = single.unionAll(shared_keys(crossed, scratch, "crossed-windows")).where("doc <> first_doc")
-    pairs = shared.groupBy(F.col("doc").alias("a"), F.col("first_doc").alias("b")).agg(
-        F.collect_set(F.struct("place", "first_place")).alias("windows")
-    )
-    pairs = scratch.save(pairs, "passage-pairs")
+    with Scratch(docs.sparkSession) as brief:
+        shared = single.unionAll(shared_keys(crossed, brief, "crossed-windows")).where("doc <> first_doc")
+        pairs = shared.groupBy(F.col("doc").alias("a"), F.col("first_doc").alias("b")).agg(
+            F.collect_set(F.struct("place", "first_place")).alias("windows")
+        )
+        pairs = scratch.save(pairs, "passage-pairs")
     texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), scratch)
-    both = pair_texts(pairs, texts).select("a", "b", "windows", "text_a", "text_b")
+    own = pairs.join(texts.toDF("a", "text"), "a").select("a", "b", "windows", "text")
+    kind = pairs.schema["windows"].dataType.simpleString()
+    parts = own.mapInArrow(_cut_out(size), f"a long, b long, windows {kind}, part binary, length long")
+    both = parts.join(texts.toDF("b", "text"), "b").select(*parts.columns, "text")
     near = both.mapInArrow(_compared(size, width, percent), "doc long, start long, stop long, first_doc long")
     equal = anchored_passages(docs, by_doc.mapInArrow(_agreeing(width), "doc long, anchors array<long>"), scratch, words, words)
     spans = near.unionAll(equal)
