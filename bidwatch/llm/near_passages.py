@@ -11,7 +11,7 @@ passages that are equal word for word are looked up as a whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +142,8 @@ def alike_spans(one: np.ndarray, other: np.ndarray, open_: np.ndarray, width: in
     """
     if len(one) < width:
         return np.zeros((0, 2), dtype=np.int64)
-    both = np.isin(one, other) & open_
+    both = np.zeros(len(one), dtype=bool)
+    both[open_] = np.isin(one[open_], other)
     total = np.concatenate([[0], np.cumsum(both)])
     common = total[width:] - total[:-width]
     begin = np.flatnonzero(100 * common >= percent * (2 * width - common))
@@ -152,20 +153,15 @@ def alike_spans(one: np.ndarray, other: np.ndarray, open_: np.ndarray, width: in
     return np.column_stack([shared[np.searchsorted(shared, start)], shared[np.searchsorted(shared, stop) - 1]])
 
 
-def _short(hashes: np.ndarray) -> np.ndarray:
-    """Half of each hash, enough to tell the shingles of two texts apart."""
-    return (hashes >> np.uint64(32)).astype(np.uint32)
-
-
 def _cut_out(size: int):
     """Of each pair's text, only the shingles inside its windows go on."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts, lengths = [], []
-            for found, text in zip(batch.column(2), _shingled(batch.column(3), size), strict=True):
+            for found, text in zip(batch.column(2), _shingled(batch.column(3), batch.column(0), size), strict=True):
                 places = found.values.field("place").to_numpy()
-                parts.append(_short(text[_inside(places, len(text))]).tobytes())
+                parts.append(text[_inside(places, len(text))].tobytes())
                 lengths.append(len(text))
             yield pa.record_batch([*batch.columns[:3], pa.array(parts, pa.binary()), pa.array(lengths, pa.int64())], ["a", "b", "windows", "part", "length"])
 
@@ -178,10 +174,10 @@ def _compared(size: int, width: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row, other in enumerate(_shingled(batch.column(5), size)):
+            for row, other in enumerate(_shingled(batch.column(5), batch.column(1), size)):
                 a, b, length = (batch.column(k)[row].as_py() for k in (0, 1, 4))
                 places, theirs = (batch.column(2)[row].values.field(name).to_numpy() for name in ("place", "first_place"))
-                part, other = np.frombuffer(batch.column(3)[row].as_py(), np.uint32), _short(other)
+                part = np.frombuffer(batch.column(3)[row].as_py(), np.uint32)
                 open_, one = _inside(places, length), np.zeros(length, dtype=np.uint32)
                 one[open_] = part
                 for doc, text, against, inside in ((a, one, other, open_), (b, other, part, _inside(theirs, len(other)))):
@@ -193,10 +189,19 @@ def _compared(size: int, width: int, percent: int):
     return compare
 
 
-def _shingled(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    for block in blocks(column):
-        found, begin = shingles(block.hashes(), block.first, size)
-        yield from np.split(found, begin[1:-1])
+def _shingled(texts: pa.Array, docs: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """Half of each shingle's hash, enough to tell those of two texts apart; made once for neighbouring rows of a document."""
+    docs = docs.to_numpy()
+    new = np.ones(len(docs), dtype=bool)
+    new[1:] = docs[1:] != docs[:-1]
+    times = np.diff(np.append(np.flatnonzero(new), len(docs)))
+
+    def made() -> Iterator[np.ndarray]:
+        for block in blocks(texts.filter(pa.array(new))):
+            found, begin = shingles(block.hashes(), block.first, size)
+            yield from np.split((found >> np.uint64(32)).astype(np.uint32), begin[1:-1])
+
+    return chain.from_iterable(map(repeat, made(), times.tolist()))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

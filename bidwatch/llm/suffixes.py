@@ -67,14 +67,14 @@ def _extended(words: int, prefix: int):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for block in blocks(batch.column(1)):
-                every = windows(block.hashes(), words)
+                every, found = windows(block.hashes(), words), [np.zeros((3, 0), dtype=np.int64)]
                 for row in range(len(block)):
                     begin, stop = block.first[row], block.first[row + 1] - words + 1
                     anchors = np.array(batch.column(2)[block.row + row].as_py()) + begin
                     near = np.unique((anchors[:, None] - np.arange(words - prefix + 1)).ravel())
                     near = near[(near >= begin) & (near < stop)]
-                    columns = [every[near].view(np.int64), np.full(len(near), ids[block.row + row]), near - begin]
-                    yield pa.record_batch([pa.array(c) for c in columns], ["key", "doc", "place"])
+                    found.append(np.stack([every[near].view(np.int64), np.full(len(near), ids[block.row + row]), near - begin]))
+                yield pa.record_batch([pa.array(c) for c in np.concatenate(found, axis=1)], ["key", "doc", "place"])
 
     return extend
 
