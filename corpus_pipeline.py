@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it
-keeps, with their columns; the last returns the mix.
+keeps, with their columns; the last returns the mix. Rows without a doc_id are
+compared with no other document and no benchmark, so only the quality rules drop them.
 """
 
 from __future__ import annotations
@@ -46,7 +47,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """The documents in the mix: how many of their words it takes, repeats counted, and where they first come.
 
     Rows that repeat a doc_id each get the words of all of them; so do rows without one.
+    Columns of the documents named ``first_slot`` or ``taken`` are replaced.
     """
+    docs = docs.drop("first_slot", "taken")
     with Scratch(spark) as scratch:
         _, mix = mixing.mix_sources(docs, scratch)
     taken = mix.groupBy("doc_id").agg(F.min("slot").alias("first_slot"), F.sum("words").alias("taken"))
