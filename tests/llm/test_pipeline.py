@@ -60,6 +60,15 @@ def test_mix_keeps_rows_without_an_id(spark, folder):
     assert {r.doc_id for r in mix.collect()} == {None, 1}
 
 
+def test_mix_replaces_columns_of_its_names(spark, folder):
+    rows = [(1, "some words of a text", None, "s", 20, True, 1), (2, "other words of a text", None, "s", 21, True, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    named = docs.selectExpr("*", "'x' as taken", "'y' as first_slot")
+    mix = corpus_pipeline.source_mix(spark, named, folder[0])
+    assert mix.columns == [*docs.columns, "first_slot", "taken"]
+    assert sorted(mix.collect()) == sorted(corpus_pipeline.source_mix(spark, docs, folder[0]).collect())
+
+
 def test_no_documents(spark, folder):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
