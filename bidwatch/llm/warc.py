@@ -43,14 +43,15 @@ def write_captures(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     ``pages`` needs ``page_id``, ``url`` and ``html``; rows without a page_id are
     left out, a null html is an empty payload, blanks in a url become %20. Of equal
     payloads of 100 bytes or more, the one with the smallest page_id is stored.
+    Rows that repeat a page_id each get their records, which share their names.
     The archives are gzip files under ``path``, each a run of records.
     """
     pages = pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     digest = F.sha2(F.encode("html", "UTF-8"), 256)
     small = pages.select("page_id", digest.alias("digest"), F.octet_length("html").alias("size")).where(f"size >= {LEAST_SHARED}")
     first = small.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    again = small.join(first, "digest").where("page_id <> original").select("page_id", "original").distinct()
-    rows = pages.join(again, "page_id", "left").withColumn("digest", digest)
+    again = small.join(first, "digest").where("page_id <> original").select("page_id", "digest", "original").distinct()
+    rows = pages.withColumn("digest", digest).join(again, ["page_id", "digest"], "left")
 
     uri = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20")
     response = _record_id("response", F.col("page_id"))
@@ -148,11 +149,12 @@ def assemble_captures(records: DataFrame, scratch: Scratch) -> DataFrame:
 
     Requests and metadata join the response or revisit that they name as
     concurrent; either may be missing. ``refers_to`` is the page of the response
-    that a revisit stands for.
+    that a revisit stands for. Responses of one name are captures of their own, with
+    one of the requests and metadata records that name them.
     """
     records = scratch.save(records, "warc-records")
     parts = {
-        kind: records.where(F.col("kind") == kind).select(F.col("concurrent_to").alias("id"), F.struct("record_id", "url", "page_id").alias(kind))
+        kind: records.where(F.col("kind") == kind).select(F.col("concurrent_to").alias("id"), F.struct("record_id", "url", "page_id").alias(kind)).dropDuplicates(["id"])
         for kind in ("request", "metadata")
     }
     answers = records.where("kind in ('response', 'revisit')").select(
@@ -160,7 +162,7 @@ def assemble_captures(records: DataFrame, scratch: Scratch) -> DataFrame:
         F.struct("record_id", "kind", "payload_bytes", "payload_digest", "payload").alias("response"),
     )
     captures = scratch.save(answers.join(parts["request"], "id", "left").join(parts["metadata"], "id", "left"), "captures", last=True)
-    pages = captures.where("response.kind = 'response'").select(F.col("id").alias("refers_to"), F.col("metadata.page_id").alias("original"))
+    pages = captures.where("response.kind = 'response'").select(F.col("id").alias("refers_to"), F.col("metadata.page_id").alias("original")).distinct()
     return captures.join(pages, "refers_to", "left").select(
         "metadata.page_id", "url", "request", "response", "metadata", F.col("original").alias("refers_to")
     )

@@ -34,6 +34,18 @@ def test_round_trip(spark):
         assert r.request.record_id != r.metadata.record_id != r.response.record_id
 
 
+def test_repeated_pages(spark):
+    """A capture per row, also where a made-up page comes twice or with two contents."""
+    path, a, b = scratch_path(spark, "archives"), "a" * 200, "b" * 200
+    pages = [(1, "u", a), (1, "u", a), (2, "v", b), (3, "w", a), (3, "w", a), (3, "w", b), (3, "w", "own")]
+    write_captures(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    with Scratch(spark) as scratch:
+        rows = assemble_captures(read_records(spark, path), scratch).collect()
+    got = sorted((r.page_id, r.response.payload_digest, r.refers_to or 0) for r in rows)
+    refers = {(3, a): 1, (3, b): 2}
+    assert got == sorted((p, hashlib.sha256(h.encode()).hexdigest(), refers.get((p, h), 0)) for p, _, h in pages)
+
+
 def test_no_pages(spark):
     path = scratch_path(spark, "archives")
     write_captures(spark.createDataFrame([], "page_id long, url string, html string"), path)
