@@ -38,6 +38,12 @@ def fill_global_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def fill_mean_of(df: DataFrame, columns: Sequence[str], source: DataFrame) -> DataFrame:
+    """NULL -> mean of the like-named column of another table."""
+    means = source.agg(*[F.avg(F.col(quoted(c))) for c in columns]).first()
+    return df.withColumns({c: F.coalesce(F.col(quoted(c)), F.lit(mean)) for c, mean in zip(columns, means, strict=True)})
+
+
 def _long_medians(df: DataFrame, columns: Sequence[str], keys: list[str], accuracy: int) -> DataFrame:
     stack = ", ".join(f"'{i}', cast({quoted(c)} as double)" for i, c in enumerate(columns))
     long = df.selectExpr(*[quoted(k) for k in keys], f"stack({len(columns)}, {stack}) as (_col, _val)")
