@@ -1,4 +1,4 @@
-"""What keeps jobs on large bid logs small: narrow shuffles and cut groups."""
+"""What keeps jobs on large bid logs small: narrow shuffles, cut groups, small sketches."""
 
 from __future__ import annotations
 
@@ -52,3 +52,11 @@ def test_log_with_few_or_many_copies(spark):
     expected = sorted(map(tuple, bid_log.clean_bid_log(raw).collect()))
     for few in (10, 1000):
         assert sorted(map(tuple, bid_log.clean_rarely_repeated(raw, few).collect())) == expected
+
+
+def test_estimates_of_few_values_are_exact(spark):
+    log = _log(spark, [(i, f"b{i % 50}", None if i % 50 == 3 else f"a{i}", i, "u") for i in range(1000)])
+    got = {r.bidder_id: r for r in bids.approx_distinct_counts(log).collect()}
+    assert len(got) == 50 and got["b3"].no_of_auction_participated == 0
+    assert all(r.no_of_auction_participated == 20 for k, r in got.items() if k != "b3")
+    assert all(r.no_of_ip == 7 and r.no_of_url == 1 for r in got.values())
