@@ -1,4 +1,4 @@
-"""What keeps jobs on large bid logs small: narrow shuffles, cut groups, small sketches."""
+"""What keeps jobs on large bid logs small: narrow shuffles, cut groups, small sketches, many files."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import random
 import re
 import statistics
 
+from pyspark.sql import functions as F
+
 from bidwatch.operators import summaries
 from bidwatch.operators.sequence import gap_to_previous
 from bidwatch.plans import bids
-from bidwatch.sources import bid_log
+from bidwatch.sources import bid_log, csv_io
 
 COLUMNS = "bid_id long, bidder_id string, auction string, merchandise string, device string, time long, country string, ip string, url string"
 
@@ -60,3 +62,11 @@ def test_estimates_of_few_values_are_exact(spark):
     assert len(got) == 50 and got["b3"].no_of_auction_participated == 0
     assert all(r.no_of_auction_participated == 20 for k, r in got.items() if k != "b3")
     assert all(r.no_of_ip == 7 and r.no_of_url == 1 for r in got.values())
+
+
+def test_large_tables_become_several_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 10)
+    path = str(tmp_path / "table")
+    csv_io.write_csv(spark.range(95).coalesce(1), path)
+    back = csv_io.csv_scan_text(spark, path)
+    assert back.count() == 95 and back.select(F.input_file_name()).distinct().count() == 10
