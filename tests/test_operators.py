@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bidwatch.operators import evaluation, imputation, knn, logistic, profiling, selection, sequence, summaries
+from bidwatch.operators import evaluation, forest, imputation, knn, logistic, profiling, selection, sequence, summaries
 
 
 def test_chi2_uses_class_sums(spark):
@@ -140,3 +140,16 @@ def test_entropy_shares_ignore_missing_values(spark):
     p = 2 / 3
     assert got["b"] == pytest.approx(-p * math.log2(p))
     assert got["c"] == 0.0
+
+
+def test_rows_descend_trees_without_a_join(spark, capsys):
+    nodes = [(0, 0, 1, 2, 0, 0.5, 0.4), (0, 1, -1, -1, -1, None, 0.1), (0, 2, -1, -1, -1, None, 0.9), (1, 0, -1, -1, -1, None, 0.3)]
+    nodes = spark.createDataFrame(nodes, "tree int, node int, left int, right int, feature int, threshold double, p1 double")
+    rows = spark.createDataFrame([("a", [0.5]), ("b", [0.6])], "id string, _x array<double>")
+    reached = forest.descend(rows, nodes, ["id"], [0, 1])
+    reached.explain()
+    assert "Join" not in capsys.readouterr().out
+    found = {tuple(r)[:3]: r.prediction for r in forest.prefix_probabilities(reached, ["id"], [0, 1], [1, 2]).collect()}
+    want = {("a", 0, 1): 0.4, ("a", 0, 2): 0.35, ("a", 1, 1): 0.1, ("a", 1, 2): 0.2}
+    want |= {("b", 0, 1): 0.4, ("b", 0, 2): 0.35, ("b", 1, 1): 0.9, ("b", 1, 2): 0.6}
+    assert found == pytest.approx(want)
