@@ -89,3 +89,18 @@ def test_failed_job_keeps_earlier_predictions(spark, tmp_path):
     assert spark.read.csv(out, header=True).count() == 3
     replace_csv(spark.range(2), out)
     assert spark.read.csv(out, header=True).count() == 2
+
+
+def test_season_scores_read_a_stored_log(spark, tmp_path, monkeypatch):
+    """Every feature reads the log, so the job cleans it once and hands on a stored copy."""
+    bids = [(i, "b1", "a1", "toys", "phone", i * 10**9, "us", "1.1.1.1", "u") for i in (1, 2, 2)]
+    tables = {
+        "bid_log": (bids, "bid_id long, bidder_id string, auction string, merchandise string, device string, time long, country string, ip string, url string"),
+        "bidder_train": ([("b1", "p", "x", 1.0)], "bidder_id string, payment_account string, address string, outcome double"),
+        "bidder_test": ([("b2", "p", "x")], "bidder_id string, payment_account string, address string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(models, "write_season_scores", lambda log, *rosters: (log, None))
+    log = models.season_bot_scores_job(spark, str(tmp_path))
+    assert log.count() == 2 and not [path for path in log.inputFiles() if "bid_log.parquet" in path]
