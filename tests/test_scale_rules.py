@@ -7,7 +7,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from bidwatch.operators import summaries
+from bidwatch.operators import knn, summaries
 from bidwatch.operators.activity import category_flags_long, flag_feature_names
 from bidwatch.operators.knn import nearest_neighbours
 from bidwatch.operators.selection import stratified_folds
@@ -53,3 +53,20 @@ def test_median_of_a_large_group_in_pieces(spark, monkeypatch):
     df = spark.createDataFrame(rows, "k string, v long")
     got = {r.k: r.median for r in summaries.grouped_median(df, ["k"], "v", accuracy=50).collect()}
     assert got == {k: statistics.median(v for key, v in rows if key == k) for k in "abc"}
+
+
+def test_neighbours_across_blocks(spark, monkeypatch):
+    """Queries find their nearest rows in all blocks of their run, with ties, and only near rows leave a block."""
+    monkeypatch.setattr(knn, "ROWS_PER_BLOCK", 60)
+    rng = random.Random(3)
+    rows = [(i, i % 2, 1.7e18 + 1e6 * rng.randrange(40), float(rng.randrange(9)), rng.gauss(0, 3e6)) for i in range(400)]
+    columns = "key long, run int, t double, n double, `x.y` double"
+    train, queries = spark.createDataFrame(rows, columns), spark.createDataFrame([(i, 1 - r, *x) for i, r, *x in rows[:90]], columns)
+    near = nearest_neighbours(train, queries, ["t", "n", "x.y"], "key", 7, run="run").collect()
+    got = {}
+    for r in sorted(near, key=lambda r: r["rank"]):
+        got.setdefault((r.run, r.q_key), []).append(r.n_key)
+    for i, run, *x in rows[:90]:
+        others = [(sum((a - b) ** 2 for a, b in zip(x, y)), j) for j, r, *y in rows if r != run]
+        assert got.pop((1 - run, i)) == [j for _, j in sorted(others)[:7]]
+    assert not got
